@@ -66,3 +66,25 @@ def api_documents_landing_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def api_documents_daily_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return api_documents_daily_status(read_table(spark, tables_dir, "api_documents"))
+
+
+# Reference SQL (DuckDB) over the input tables, stating what the queries return.
+
+API_DOCUMENTS_LANDING_SQL = """
+SELECT DISTINCT request_id, source, CAST(timezone('UTC', requested_at) AS DATE) AS snapshot_date,
+    split_part(url, '?', 1) AS url_path, payload
+FROM api_documents WHERE http_status = 200 AND json_valid(payload)
+"""
+
+API_DOCUMENTS_DAILY_STATUS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM api_documents)
+SELECT CAST(timezone('UTC', requested_at) AS DATE) AS request_date, source,
+    count(DISTINCT request_id) AS requests,
+    count(DISTINCT request_id) FILTER (WHERE http_status = 200 AND coalesce(json_valid(payload), false))
+        AS succeeded,
+    count(DISTINCT request_id) - count(DISTINCT request_id)
+        FILTER (WHERE http_status = 200 AND coalesce(json_valid(payload), false)) AS failed,
+    count(DISTINCT request_id) FILTER (WHERE http_status IS NULL) AS connection_errors,
+    count(DISTINCT url) AS urls
+FROM r GROUP BY 1, 2
+"""

@@ -29,3 +29,15 @@ def candy_state_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def candy_all_state_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return candy_all_state_totals(read_table(spark, tables_dir, "candy_counts"))
+
+
+# Reference SQL (DuckDB) over the input tables, stating what the queries return.
+
+CANDY_ALL_STATE_TOTALS_SQL = """
+SELECT state, color, count(*) AS bags, CAST(sum(pieces) AS BIGINT) AS total FROM candy_counts GROUP BY 1, 2
+"""
+
+CANDY_STATE_TOTALS_SQL = """
+SELECT state, color, CAST(sum(pieces) AS BIGINT) AS total FROM candy_counts WHERE state = 'CA'
+GROUP BY 1, 2 ORDER BY total DESC NULLS LAST, color
+"""

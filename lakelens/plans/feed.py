@@ -296,3 +296,136 @@ def feed_genre_popularity_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def feed_approx_distinct_movies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_approx_distinct_movies(load_records(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) over the input tables, stating what the queries return.
+
+def _json_field(doc: str, key: str, kind: str) -> str:
+    """DuckDB expression for one record field, NULL when the JSON type differs."""
+    path = f"'$.{key}'"
+    if kind == "text":
+        return f"CASE WHEN json_type({doc}, {path}) = 'VARCHAR' THEN json_extract_string({doc}, {path}) END"
+    if kind == "whole":
+        return (f"CASE WHEN json_type({doc}, {path}) IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+                f"THEN CAST(round(CAST(json_extract({doc}, {path}) AS DOUBLE)) AS BIGINT) END")
+    if kind == "number":
+        return (f"CASE WHEN json_type({doc}, {path}) IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+                f"THEN CAST(json_extract({doc}, {path}) AS DOUBLE) END")
+    if kind == "flag":
+        return f"CASE WHEN json_type({doc}, {path}) = 'BOOLEAN' THEN CAST(json_extract({doc}, {path}) AS BOOLEAN) END"
+    return f"CASE WHEN json_type({doc}, {path}) = 'ARRAY' THEN CAST(json_extract({doc}, {path}) AS INTEGER[]) END"
+
+
+_RECORD_KINDS = [("id", "whole"), ("title", "text"), ("original_title", "text"),
+                 ("original_language", "text"), ("release_date", "text"), ("popularity", "number"),
+                 ("vote_count", "whole"), ("vote_average", "number"), ("genre_ids", "ints"),
+                 ("adult", "flag"), ("video", "flag"), ("overview", "text")]
+
+PAGE_CUTOFF_SQL = """
+WITH latest AS (
+    SELECT * FROM feed_pages
+    WHERE feed = 'movie/popular' AND page BETWEEN 1 AND 500
+    QUALIFY row_number() OVER (PARTITION BY run_date, page ORDER BY requested_at DESC, fetch_id DESC) = 1
+), judged AS (
+    SELECT run_date, page, body,
+        CASE WHEN http_status IS DISTINCT FROM 200 THEN 'status'
+             WHEN body IS NULL OR NOT json_valid(body) THEN 'malformed'
+             WHEN json_type(body) <> 'OBJECT' THEN 'malformed'
+             WHEN coalesce(json_type(body, '$.results'), 'NONE') <> 'ARRAY' THEN 'malformed'
+             WHEN json_array_length(body, '$.results') = 0 THEN 'empty' END AS reason
+    FROM latest
+), numbered AS (
+    SELECT *, page = row_number() OVER (PARTITION BY run_date ORDER BY page) AS contiguous FROM judged
+), stops AS (
+    SELECT run_date,
+        least(coalesce(min(page) FILTER (WHERE contiguous AND reason IS NOT NULL), 1000000000),
+              1 + sum(CAST(contiguous AS INTEGER))) AS stop
+    FROM numbered GROUP BY run_date
+)
+SELECT n.*, s.stop, n.contiguous AND n.page < s.stop AS kept
+FROM numbered n JOIN stops s USING (run_date)
+"""
+
+FEED_RECORDS_SQL = f"""
+WITH cut AS ({PAGE_CUTOFF_SQL}),
+elements AS (
+    SELECT run_date, page, position, json_extract(body, '$.results[' || position || ']') AS r
+    FROM (SELECT run_date, page, body,
+                 unnest(range(CAST(json_array_length(body, '$.results') AS BIGINT))) AS position
+          FROM cut WHERE kept)
+)
+SELECT run_date AS snapshot_date, page, CAST(position AS INTEGER) AS position,
+    {", ".join(f"{_json_field('r', k, kind)} AS {k}" for k, kind in _RECORD_KINDS)}
+FROM elements
+"""
+
+FEED_PAGE_CUTOFF_REPORT_SQL = f"""
+WITH cut AS ({PAGE_CUTOFF_SQL}),
+per_day AS (
+    SELECT run_date,
+        count(*) FILTER (WHERE kept) AS pages_kept,
+        coalesce(sum(json_array_length(body, '$.results')) FILTER (WHERE kept), 0) AS records_kept,
+        min(stop) AS stop,
+        max(reason) FILTER (WHERE page = stop AND contiguous) AS stop_page_reason
+    FROM cut GROUP BY run_date
+), fetches AS (
+    SELECT run_date, count(DISTINCT fetch_id) AS fetches FROM feed_pages
+    WHERE feed = 'movie/popular' GROUP BY run_date
+)
+SELECT f.run_date,
+    CAST(coalesce(p.pages_kept, 0) AS INTEGER) AS pages_kept,
+    CAST(coalesce(p.records_kept, 0) AS BIGINT) AS records_kept,
+    CAST(CASE WHEN p.run_date IS NULL THEN 1 WHEN p.stop <= 500 THEN p.stop END AS INTEGER) AS stop_page,
+    CASE WHEN p.run_date IS NULL THEN 'absent' WHEN p.stop > 500 THEN NULL
+         ELSE coalesce(p.stop_page_reason, 'absent') END AS stop_reason,
+    CAST(f.fetches AS BIGINT) AS fetches
+FROM fetches f LEFT JOIN per_day p USING (run_date)
+"""
+
+_DATED_RECORDS = f"""
+records AS ({FEED_RECORDS_SQL}),
+dated AS (
+    SELECT *, CAST(year(try_cast(release_date AS DATE)) AS INTEGER) AS year FROM records
+    WHERE regexp_full_match(release_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+      AND try_cast(release_date AS DATE) IS NOT NULL
+)"""
+
+FEED_MOVIES_PER_YEAR_SQL = f"""
+WITH {_DATED_RECORDS}
+SELECT snapshot_date, year, count(id) AS total_movies FROM dated GROUP BY snapshot_date, year
+"""
+
+FEED_MAX_VOTES_BY_LANGUAGE_SQL = f"""
+WITH {_DATED_RECORDS}
+SELECT snapshot_date, year, original_language, max(vote_count) AS max_vote_count
+FROM dated GROUP BY snapshot_date, year, original_language
+"""
+
+FEED_TOP_MOVIE_PER_YEAR_SQL = f"""
+WITH {_DATED_RECORDS}
+SELECT snapshot_date, year, original_language, vote_count, popularity FROM dated
+QUALIFY row_number() OVER (PARTITION BY snapshot_date, year
+    ORDER BY vote_count DESC NULLS LAST, id ASC NULLS LAST, page, position) = 1
+"""
+
+FEED_LANGUAGE_SHARE_DAILY_SQL = f"""
+WITH records AS ({FEED_RECORDS_SQL}),
+counts AS (SELECT snapshot_date, original_language, count(*) AS records FROM records GROUP BY ALL)
+SELECT snapshot_date, original_language, records,
+    records / sum(records) OVER (PARTITION BY snapshot_date) AS share
+FROM counts
+"""
+
+FEED_UNKNOWN_MOVIES_SQL = f"""
+WITH records AS ({FEED_RECORDS_SQL})
+SELECT id, count(*) AS sightings, min(snapshot_date) AS first_seen, max(snapshot_date) AS last_seen,
+    arg_max_null(title, (snapshot_date, -page, -position)) AS title
+FROM records WHERE id IS NOT NULL AND id NOT IN (SELECT id FROM movies)
+GROUP BY id
+"""
+
+FEED_APPROX_DISTINCT_MOVIES_SQL = f"""
+WITH records AS ({FEED_RECORDS_SQL})
+SELECT original_language, count(*) AS records, count(DISTINCT id) AS approx_movies
+FROM records GROUP BY original_language
+"""

@@ -356,3 +356,148 @@ def movies_top_directors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def movies_director_genre_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movies_director_genre_revenue(_full(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) over the input tables, stating what the queries return.
+
+def _duck_json_array(cell: str, spec: str) -> str:
+    """DuckDB expression: JSON text -> list of structs; a lone object is one
+    element, NULL or unparsable text is NULL."""
+    return (f"(CASE WHEN json_valid({cell}) THEN CASE json_type({cell}) "
+            f"WHEN 'ARRAY' THEN from_json({cell}, '[{spec}]') "
+            f"WHEN 'OBJECT' THEN [from_json({cell}, '{spec}')] END END)")
+
+
+_NAMED_SPEC = '{"name": "VARCHAR"}'
+_ID_NAME_SPEC = '{"id": "BIGINT", "name": "VARCHAR"}'
+_COUNTRY_SPEC = '{"iso_3166_1": "VARCHAR", "name": "VARCHAR"}'
+_CREW_SPEC = '{"name": "VARCHAR", "job": "VARCHAR"}'
+
+MOVIES_TOP_BUDGET_SQL = """
+SELECT budget, original_title FROM movies ORDER BY budget DESC NULLS LAST, id LIMIT 20
+"""
+
+MOVIES_TOP_BUDGET_UNTIL_SQL = """
+SELECT budget, original_title, release_date FROM movies WHERE release_date <= DATE '2012-12-31'
+ORDER BY budget DESC NULLS LAST, id LIMIT 20
+"""
+
+MOVIES_REVENUE_BY_LANGUAGE_SQL = """
+SELECT original_language, count(original_title) AS nb_movies, CAST(sum(revenue) AS BIGINT) AS tot_revenue,
+    avg(revenue) AS avg_revenue
+FROM movies WHERE revenue > 100000000 GROUP BY original_language
+ORDER BY tot_revenue DESC NULLS LAST, original_language ASC NULLS LAST LIMIT 5
+"""
+
+MOVIES_BUDGET_BY_COUNTRY_SQL = f"""
+WITH parsed AS (SELECT budget, {_duck_json_array('production_countries', _COUNTRY_SPEC)} AS items FROM movies),
+shares AS (SELECT unnest(items) AS c, budget / len(items) AS share FROM parsed WHERE len(items) > 0)
+SELECT c.iso_3166_1 AS country, sum(share) AS total_budget FROM shares GROUP BY 1
+ORDER BY total_budget DESC NULLS LAST, country ASC NULLS LAST LIMIT 30
+"""
+
+MOVIES_BUDGET_BY_COMPANY_SQL = f"""
+WITH parsed AS (SELECT budget, {_duck_json_array('production_companies', _ID_NAME_SPEC)} AS items FROM movies),
+shares AS (SELECT unnest(items) AS c, budget / len(items) AS share FROM parsed WHERE len(items) > 0)
+SELECT c.name AS production_company, count(*) AS movies, sum(share) AS total_budget FROM shares GROUP BY 1
+"""
+
+MOVIES_ROI_BY_YEAR_SQL = """
+SELECT CAST(year(release_date) AS INTEGER) AS year, count(original_title) AS nb_movies,
+    CAST(sum(revenue) AS BIGINT) AS tot_revenue, CAST(sum(budget) AS BIGINT) AS tot_budget,
+    sum(revenue) / nullif(sum(budget), 0) AS roi
+FROM movies GROUP BY 1 ORDER BY year DESC NULLS LAST LIMIT 30
+"""
+
+MOVIES_WITH_CREDITS_SQL = """
+SELECT m.*, c.movie_id, c.title AS credits_title, c."cast", c.crew
+FROM movies m JOIN credits c ON m.id = c.movie_id
+"""
+
+MOVIES_AVG_RELEASES_BY_MONTH_SQL = """
+WITH per AS (SELECT month(release_date) AS m, year(release_date) AS y, count(original_title) AS nb
+             FROM movies GROUP BY 1, 2)
+SELECT CAST(m AS INTEGER) AS month_of_year, avg(nb) AS avg_nb_movies FROM per GROUP BY m
+ORDER BY month_of_year NULLS FIRST
+"""
+
+MOVIES_POPULAR_SINCE_SQL = """
+SELECT original_title, popularity, CAST(year(release_date) AS INTEGER) AS year FROM movies
+WHERE release_date >= DATE '2013-01-01' ORDER BY popularity DESC NULLS LAST, id LIMIT 30
+"""
+
+MOVIES_POPULAR_PER_YEAR_SQL = """
+WITH ranked AS (
+    SELECT original_title, popularity, CAST(year(release_date) AS INTEGER) AS year,
+        CAST(row_number() OVER (PARTITION BY year(release_date)
+                                ORDER BY popularity DESC NULLS LAST, id) AS INTEGER) AS popularity_rank
+    FROM movies WHERE release_date >= DATE '2013-01-01')
+SELECT * FROM ranked WHERE popularity_rank <= 5
+ORDER BY year DESC, popularity DESC NULLS LAST, popularity_rank
+"""
+
+MOVIES_PRODUCTION_COMPANIES_SQL = f"""
+WITH names AS (SELECT DISTINCT unnest({_duck_json_array('production_companies', _ID_NAME_SPEC)}).name
+               AS production_company FROM movies)
+SELECT production_company FROM names ORDER BY production_company COLLATE "binary" ASC NULLS FIRST LIMIT 100
+"""
+
+_FULL = """full_rows AS (
+    SELECT m.*, c.movie_id, c.title AS credits_title, c."cast", c.crew
+    FROM movies m JOIN credits c ON m.id = c.movie_id)"""
+
+MOVIES_ACTOR_AVERAGES_SQL = f"""
+WITH {_FULL}
+SELECT avg(popularity) AS avg_popularity, avg(vote_average) AS avg_vote FROM full_rows
+WHERE contains("cast", 'Ilvana Roskett')
+"""
+
+MOVIES_PER_ACTOR_SQL = f"""
+WITH {_FULL},
+pairs AS (SELECT original_title, unnest({_duck_json_array('"cast"', _NAMED_SPEC)}).name AS actor FROM full_rows)
+SELECT actor, count(original_title) AS nb_movies FROM pairs GROUP BY actor
+ORDER BY nb_movies DESC, actor ASC NULLS LAST LIMIT 20
+"""
+
+MOVIES_TOP_GENRES_BY_MONTH_SQL = f"""
+WITH pairs AS (SELECT release_date, original_title,
+                      unnest({_duck_json_array('genres', _NAMED_SPEC)}).name AS genre FROM movies),
+counts AS (SELECT CAST(month(release_date) AS INTEGER) AS month_of_year, genre,
+                  count(original_title) AS nb_movies FROM pairs GROUP BY 1, 2),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY month_of_year
+                          ORDER BY nb_movies DESC, genre ASC NULLS LAST) AS INTEGER) AS genre_rank FROM counts)
+SELECT * FROM ranked WHERE genre_rank <= 3 ORDER BY month_of_year NULLS FIRST, genre_rank
+"""
+
+MOVIES_TOP_DIRECTORS_SQL = f"""
+WITH {_FULL},
+people AS (SELECT popularity, revenue, unnest({_duck_json_array('crew', _CREW_SPEC)}) AS p FROM full_rows),
+per AS (SELECT p.name AS director, avg(popularity) AS avg_popularity, avg(revenue) AS avg_revenue
+        FROM people WHERE p.job = 'Director' GROUP BY 1),
+ranked AS (SELECT *,
+    CAST(rank() OVER (ORDER BY avg_revenue DESC NULLS LAST) AS INTEGER) AS revenue_rank,
+    CAST(rank() OVER (ORDER BY avg_popularity DESC NULLS LAST) AS INTEGER) AS popularity_rank FROM per)
+SELECT * FROM ranked WHERE revenue_rank <= 5 OR popularity_rank <= 5
+"""
+
+MOVIES_TOP_KEYWORDS_SQL = f"""
+WITH pairs AS (SELECT DISTINCT unnest({_duck_json_array('keywords', _NAMED_SPEC)}).name AS keyword,
+                      original_title FROM movies)
+SELECT keyword, count(*) AS nb_occurences FROM pairs GROUP BY keyword
+ORDER BY nb_occurences DESC, keyword ASC NULLS LAST LIMIT 10
+"""
+
+MOVIES_APPROX_KEYWORD_FREQUENCY_SQL = f"""
+WITH kw AS (SELECT unnest({_duck_json_array('keywords', _NAMED_SPEC)}).name AS keyword FROM movies)
+SELECT keyword, count(*) AS approx_count FROM kw GROUP BY keyword
+"""
+
+MOVIES_DIRECTOR_GENRE_REVENUE_SQL = f"""
+WITH {_FULL},
+people AS (SELECT revenue, genres, unnest({_duck_json_array('crew', _CREW_SPEC)}) AS p FROM full_rows),
+directed AS (SELECT revenue, genres, p.name AS director FROM people WHERE p.job = 'Director'),
+triples AS (SELECT revenue, director, unnest({_duck_json_array('genres', _NAMED_SPEC)}).name AS genre
+            FROM directed)
+SELECT director, genre, count(*) AS films, avg(CASE WHEN revenue > 0 THEN revenue END) AS avg_revenue
+FROM triples GROUP BY director, genre
+"""

@@ -373,3 +373,150 @@ player_career_summary_job = _job(player_career_summary)
 player_club_changes_job = _job(player_club_changes)
 country_wage_trend_job = _job(country_wage_trend)
 players_wage_quantiles_job = _job(players_wage_quantiles)
+
+
+# Reference SQL (DuckDB) over the input tables, stating what the queries return.
+
+def _duck_number(cell: str) -> str:
+    """DuckDB expression: trimmed decimal or scientific text -> DOUBLE, else NULL."""
+    return (f"try_cast(regexp_extract({cell}, "
+            r"'^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$', 1) AS DOUBLE)")
+
+
+_WAGE = _duck_number("wage_eur")
+_VALUE = _duck_number("value_eur")
+_E22 = "(SELECT * FROM players WHERE edition = 22)"
+
+PLAYERS_BY_FOOT_SQL = f"SELECT preferred_foot, count(*) AS count FROM {_E22} GROUP BY 1"
+
+PLAYERS_WAGE_COMPARISON_SQL = f"""
+SELECT edition, avg({_WAGE}) AS avg_wage_eur FROM players WHERE edition IN (15, 22) GROUP BY 1
+"""
+
+PLAYERS_WAGE_TREND_SQL = f"SELECT edition, avg({_WAGE}) AS avg_wage FROM players GROUP BY 1"
+
+COUNTRY_WAGE_TREND_SQL = f"""
+SELECT edition, nationality_name, count(*) AS players, avg({_WAGE}) AS avg_wage FROM players GROUP BY 1, 2
+"""
+
+_TOP_COLUMNS = f"short_name, overall, potential, {_VALUE} AS value_eur, {_WAGE} AS wage_eur"
+
+PLAYERS_TOP_OVERALL_SQL = f"SELECT {_TOP_COLUMNS} FROM {_E22} ORDER BY overall DESC, sofifa_id LIMIT 20"
+PLAYERS_TOP_WAGE_SQL = f"SELECT {_TOP_COLUMNS} FROM {_E22} ORDER BY {_WAGE} DESC NULLS LAST, sofifa_id LIMIT 20"
+PLAYERS_TOP_VALUE_SQL = f"SELECT {_TOP_COLUMNS} FROM {_E22} ORDER BY {_VALUE} DESC NULLS LAST, sofifa_id LIMIT 20"
+PLAYERS_TOP_POTENTIAL_SQL = """
+SELECT short_name, overall, potential FROM players WHERE edition = 15
+ORDER BY potential DESC, sofifa_id LIMIT 20
+"""
+
+_PAIRS = """pairs AS (
+    SELECT a.sofifa_id, a.short_name AS short_name_15, a.overall AS overall_15, a.potential AS potential_15,
+        b.short_name AS short_name_22, b.overall AS overall_22, b.potential AS potential_22,
+        b.overall - a.overall AS evolution, b.overall - a.potential AS potential_vs_actual
+    FROM players a JOIN players b ON a.sofifa_id = b.sofifa_id AND a.edition = 15 AND b.edition = 22)"""
+
+PLAYERS_EVOLUTION_SQL = f"WITH {_PAIRS} SELECT * FROM pairs ORDER BY evolution DESC, sofifa_id LIMIT 20"
+PLAYERS_REACHED_POTENTIAL_SQL = f"""
+WITH {_PAIRS} SELECT * FROM pairs WHERE potential_vs_actual >= 0
+ORDER BY potential_vs_actual DESC, sofifa_id LIMIT 20
+"""
+PLAYERS_NEAR_POTENTIAL_SQL = f"WITH {_PAIRS} SELECT * FROM pairs WHERE abs(potential_vs_actual) <= 1"
+
+_COUNTS = f"counts AS (SELECT nationality_name, count(*) AS count FROM {_E22} GROUP BY 1)"
+PLAYERS_PER_COUNTRY_SQL = f"""
+WITH {_COUNTS} SELECT * FROM counts ORDER BY count DESC, nationality_name ASC NULLS LAST LIMIT 20
+"""
+PLAYERS_LEAST_COUNTRIES_SQL = f"""
+WITH {_COUNTS} SELECT * FROM counts ORDER BY count ASC, nationality_name ASC NULLS LAST LIMIT 20
+"""
+PLAYERS_SMALL_COUNTRIES_SQL = f"WITH {_COUNTS} SELECT count(*) FILTER (WHERE count < 10) AS nb_countries FROM counts"
+
+_SCORES = f"""scores AS (SELECT nationality_name, avg(overall) AS avg_score, count(*) AS count
+                         FROM {_E22} GROUP BY 1)"""
+PLAYERS_SCORE_BY_COUNTRY_SQL = f"""
+WITH {_SCORES} SELECT * FROM scores ORDER BY avg_score DESC NULLS LAST, nationality_name ASC NULLS LAST LIMIT 20
+"""
+PLAYERS_SCORE_BY_LARGE_COUNTRY_SQL = f"""
+WITH {_SCORES} SELECT * FROM scores WHERE count > 50
+ORDER BY avg_score DESC NULLS LAST, nationality_name ASC NULLS LAST LIMIT 20
+"""
+PLAYERS_IN_LARGE_COUNTRIES_SQL = f"""
+WITH {_SCORES} SELECT CAST(sum(count) AS BIGINT) AS nb_players FROM scores WHERE count > 50
+"""
+
+PLAYERS_WAGE_BY_COUNTRY_SQL = f"""
+SELECT nationality_name, avg(trunc({_WAGE})) AS avg_wage, count(*) AS count FROM {_E22} GROUP BY 1
+HAVING count(*) > 10 ORDER BY avg_wage DESC NULLS LAST, nationality_name ASC NULLS LAST LIMIT 20
+"""
+PLAYERS_VALUE_BY_COUNTRY_SQL = f"""
+SELECT nationality_name, avg(trunc({_VALUE})) AS avg_value, count(*) AS count FROM {_E22} GROUP BY 1
+HAVING count(*) > 10 ORDER BY avg_value DESC NULLS LAST, nationality_name ASC NULLS LAST LIMIT 20
+"""
+PLAYERS_BEST_BY_COUNTRY_SQL = f"""
+SELECT nationality_name, arg_min_null(short_name, (-potential, sofifa_id)) AS country_best,
+    max(potential) AS max_potential
+FROM {_E22} GROUP BY 1 ORDER BY max_potential DESC NULLS LAST, nationality_name ASC NULLS LAST LIMIT 10
+"""
+PLAYERS_TOTAL_WAGE_BY_COUNTRY_SQL = f"""
+SELECT nationality_name, sum({_WAGE}) AS total_wage FROM {_E22} GROUP BY 1
+ORDER BY total_wage DESC NULLS LAST, nationality_name ASC NULLS LAST LIMIT 20
+"""
+PLAYERS_CLUB_VALUE_SQL = f"""
+SELECT club_name, sum({_VALUE}) AS total_team_value FROM {_E22} GROUP BY 1
+ORDER BY total_team_value DESC NULLS LAST, club_name ASC NULLS LAST LIMIT 20
+"""
+PLAYERS_HIGH_EARNER_COUNT_SQL = f"SELECT count(*) AS nb_players FROM {_E22} WHERE {_WAGE} > 100000"
+PLAYERS_HIGH_EARNER_AVG_SQL = f"""
+SELECT avg({_WAGE}) AS top_avg_weekly_wage_eur FROM {_E22} WHERE {_WAGE} > 100000
+"""
+PLAYERS_HIGH_EARNERS_OF_SQL = f"""
+SELECT long_name, {_WAGE} AS weekly_wage_eur FROM {_E22}
+WHERE nationality_name = 'France' AND {_WAGE} > 100000
+"""
+PLAYERS_HIGH_EARNER_AVG_OF_SQL = f"""
+SELECT avg({_WAGE}) AS top_avg_weekly_wage_eur FROM {_E22}
+WHERE nationality_name = 'France' AND {_WAGE} > 100000
+"""
+
+PLAYER_CAREER_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM players)
+SELECT sofifa_id, count(*) AS editions, min(edition) AS first_edition, max(edition) AS last_edition,
+    arg_min_null(overall, edition) AS overall_first, arg_max_null(overall, edition) AS overall_last,
+    max(overall) AS best_overall, arg_max_null(nationality_name, edition) AS nationality_name,
+    (SELECT club_name FROM d d2 WHERE d2.sofifa_id = d.sofifa_id ORDER BY edition DESC LIMIT 1) AS club_name
+FROM d GROUP BY sofifa_id
+"""
+
+PLAYER_CLUB_CHANGES_SQL = """
+WITH d AS (SELECT DISTINCT sofifa_id, edition, club_name FROM players),
+moves AS (SELECT sofifa_id, edition AS from_edition,
+                 lead(edition) OVER (PARTITION BY sofifa_id ORDER BY edition) AS to_edition,
+                 club_name AS from_club,
+                 lead(club_name) OVER (PARTITION BY sofifa_id ORDER BY edition) AS to_club FROM d)
+SELECT * FROM moves WHERE to_edition IS NOT NULL AND from_club IS DISTINCT FROM to_club
+"""
+
+PLAYERS_EDITIONS_LOAD_SQL = f"""
+SELECT sofifa_id, edition, short_name, long_name, player_positions, overall, potential,
+    {_VALUE} AS value_eur, {_WAGE} AS wage_eur, age, dob, height_cm, weight_kg, club_name, league_name,
+    nationality_name, preferred_foot
+FROM (SELECT DISTINCT * FROM players)
+"""
+
+PLAYERS_CONVERT_SQL = f"""
+SELECT short_name, {_VALUE} AS value_eur, {_WAGE} AS wage_eur, nationality_name FROM {_E22}
+"""
+
+PLAYERS_MONEY_VALIDATION_SQL = f"""
+WITH cells AS (
+    SELECT edition, 'value_eur' AS field, value_eur AS t FROM players
+    UNION ALL SELECT edition, 'wage_eur', wage_eur FROM players),
+judged AS (SELECT edition, field, t IS NULL OR regexp_full_match(t, '\\s*') AS missing,
+                  {_duck_number('t')} IS NOT NULL AS number,
+                  regexp_full_match(coalesce(t, ''), '\\s*[+-]?[0-9]+\\s*') AS plain FROM cells)
+SELECT edition, field, count(*) AS rows,
+    count(*) FILTER (WHERE missing) AS missing,
+    count(*) FILTER (WHERE NOT missing AND number AND NOT plain) AS not_integer,
+    count(*) FILTER (WHERE NOT missing AND NOT number) AS unparsable
+FROM judged GROUP BY 1, 2
+"""
