@@ -501,3 +501,29 @@ triples AS (SELECT revenue, director, unnest({_duck_json_array('genres', _NAMED_
 SELECT director, genre, count(*) AS films, avg(CASE WHEN revenue > 0 THEN revenue END) AS avg_revenue
 FROM triples GROUP BY director, genre
 """
+
+
+# Co-starring graph -----------------------------------------------------------
+
+CAST_ID = _struct(id=T.LongType())
+
+
+def actor_costar_components(credits: DataFrame) -> DataFrame:
+    """Connected components of the co-starring graph: actors are linked when
+    they appear in the same credits row.
+
+    Instead of every pair in a cast (quadratic in its size), each actor is
+    linked to the smallest actor id of the same row, a star with the same
+    connectivity and one edge per cast entry. The edges come from a row-local
+    projection, so no shuffle is needed to build them."""
+    from lakelens.operators.graph import connected_components
+    ids = F.filter(F.transform(parse_json_array("cast", CAST_ID), lambda x: x["id"]), lambda i: i.isNotNull())
+    stars = (credits.select(ids.alias("ids")).where(F.size("ids") > 0)
+             .select(F.explode("ids").alias("src"), F.array_min("ids").alias("dst")))
+    components = connected_components(stars).withColumnRenamed("vertex", "actor_id")
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return components.join(sizes, "component").select("actor_id", "component", "component_size")
+
+
+def actor_costar_components_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return actor_costar_components(read_table(spark, tables_dir, "credits"))
