@@ -520,3 +520,51 @@ SELECT edition, field, count(*) AS rows,
     count(*) FILTER (WHERE NOT missing AND NOT number) AS unparsable
 FROM judged GROUP BY 1, 2
 """
+
+
+# Market value model ------------------------------------------------------------------
+
+def _value_features(rows: DataFrame) -> DataFrame:
+    return rows.select(
+        "sofifa_id", "edition",
+        F.coalesce(F.split("player_positions", ",")[0], F.lit("NA")).alias("position"),
+        F.col("overall").cast("double").alias("overall"),
+        F.col("potential").cast("double").alias("potential"),
+        F.coalesce(F.col("age"), F.lit(25)).cast("double").alias("age"),
+        parse_number("value_eur").alias("value"))
+
+
+def player_value_model(players: DataFrame, train_editions: tuple[int, int] = (FIRST, 21),
+                       predict_edition: int = LATEST) -> DataFrame:
+    """Learn log market value from rating, potential, age, primary position
+    and edition on the training editions, and predict it for every player of
+    ``predict_edition`` that has a positive value.
+
+    A linear model on the log value with quadratic rating and age terms; Spark
+    ML fits it with the normal equations in one distributed pass (a tree
+    aggregate of a small matrix), so training cost grows linearly with rows.
+    Values of the predicted edition are never used for training."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    distinct = players.dropDuplicates(["sofifa_id", "edition"])
+    features = _value_features(distinct).withColumns({
+        "overall_sq": F.col("overall") ** 2, "age_sq": F.col("age") ** 2,
+        "overall_potential": F.col("overall") * F.col("potential"),
+        "edition_num": F.col("edition").cast("double")})
+    labelled = features.where(F.col("value") > 0).withColumn("label", F.log("value"))
+    train = labelled.where(F.col("edition").between(*train_editions))
+    target = labelled.where(F.col("edition") == predict_edition).drop("label")
+    pipeline = Pipeline(stages=[
+        StringIndexer(inputCol="position", outputCol="position_ix", handleInvalid="keep"),
+        OneHotEncoder(inputCols=["position_ix"], outputCols=["position_vec"]),
+        VectorAssembler(inputCols=["overall", "potential", "age", "overall_sq", "age_sq",
+                                   "overall_potential", "edition_num", "position_vec"],
+                        outputCol="features"),
+        LinearRegression(solver="normal", regParam=1e-4)])
+    model = pipeline.fit(train)
+    return model.transform(target).select("sofifa_id", F.exp("prediction").alias("predicted_value"))
+
+
+player_value_model_job = _job(player_value_model)
