@@ -20,6 +20,7 @@ import datetime as dt
 import glob
 import os
 import re
+import sys
 import time
 import urllib.error
 import urllib.parse
@@ -27,9 +28,14 @@ import urllib.request
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+# Executors receive the reader and fetch code by value, so they need no copy
+# of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FEED_ROW = ("fetch_id long, feed string, run_date date, page int, requested_at timestamp, "
             "http_status int, body string")
 DOCUMENT_ROW = ("request_id long, source string, url_path string, requested_at timestamp, "
