@@ -60,8 +60,21 @@ def api_documents_daily_status(api_documents: DataFrame) -> DataFrame:
                 (F.col("requests") - F.col("succeeded")).alias("failed"), "connection_errors", "urls"))
 
 
+LANDED_SCHEMA = ("request_id BIGINT, url_path STRING, payload STRING, source STRING, "
+                 "snapshot_date DATE")
+
+
+def read_landed(spark: SparkSession, root: str) -> DataFrame:
+    return (spark.read.schema(LANDED_SCHEMA).json(lake.dataset_path(root, lake.RAW, DATASET))
+            .select("request_id", "source", "snapshot_date", "url_path", "payload"))
+
+
 def api_documents_landing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return api_documents_landing(read_table(spark, tables_dir, "api_documents"))
+    """Land into a fresh raw zone and return what was landed."""
+    from lakelens.session import fresh_folder
+    root = fresh_folder(spark, "lake")
+    land_api_documents(api_documents_landing(read_table(spark, tables_dir, "api_documents")), root)
+    return read_landed(spark, root)
 
 
 def api_documents_daily_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -261,7 +261,12 @@ def load_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_raw_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_records(spark, tables_dir)
+    """Land every run date into a fresh raw zone and return the landed records."""
+    from lakelens.plans.feed_lake import land_raw_feed, read_raw_feed
+    from lakelens.session import fresh_folder
+    root = fresh_folder(spark, "lake")
+    land_raw_feed(load_records(spark, tables_dir), root)
+    return read_raw_feed(spark, root)
 
 
 def feed_page_cutoff_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -279,11 +279,23 @@ def _full(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def movies_catalogue_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return movies_catalogue_load(_movies(spark, tables_dir))
+    """Load the catalogue, store it and its quarantine as Parquet, and return
+    the stored table."""
+    from lakelens.session import fresh_folder
+    movies = _movies(spark, tables_dir)
+    path = fresh_folder(spark, "catalogue")
+    write_typed(movies_catalogue_load(movies), catalogue_quarantine(movies), path)
+    return spark.read.parquet(f"{path}/table")
 
 
 def credits_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return credits_load(read_table(spark, tables_dir, "credits"))
+    """Load the credits, store them and their quarantine as Parquet, and
+    return the stored table."""
+    from lakelens.session import fresh_folder
+    credits = read_table(spark, tables_dir, "credits")
+    path = fresh_folder(spark, "credits")
+    write_typed(credits_load(credits), credits_quarantine(credits), path)
+    return spark.read.parquet(f"{path}/table")
 
 
 def movies_top_budget_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -340,8 +340,25 @@ def _job(fn):
     return run
 
 
-players_editions_load_job = _job(players_editions_load)
-players_convert_job = _job(players_convert)
+CONVERT_SCHEMA = "short_name STRING, value_eur DOUBLE, wage_eur DOUBLE, nationality_name STRING"
+
+
+def players_editions_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load, store as Parquet partitioned by edition, and return the stored table."""
+    from lakelens.session import fresh_folder
+    path = fresh_folder(spark, "players")
+    write_editions(players_editions_load(_players(spark, tables_dir)), path)
+    return spark.read.parquet(path).select(*EDITION_COLUMNS)
+
+
+def players_convert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write edition 22 as CSV, JSON Lines and Parquet; return the Parquet copy."""
+    from lakelens.session import fresh_folder
+    from lakelens.sources.files import convert, read_table_copy
+    paths = convert(players_convert(_players(spark, tables_dir)), fresh_folder(spark, "convert"))
+    return read_table_copy(spark, paths["parquet"], "parquet", CONVERT_SCHEMA)
+
+
 players_money_validation_job = _job(players_money_validation)
 players_describe_money_job = _job(players_describe_money)
 players_by_foot_job = _job(players_by_foot)
