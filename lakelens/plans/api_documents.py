@@ -70,11 +70,11 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def api_documents_landing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land into a fresh raw zone and return what was landed."""
+    """Land into a fresh raw zone and return the landed rows."""
     from lakelens.session import fresh_folder
-    root = fresh_folder(spark, "lake")
-    land_api_documents(api_documents_landing(read_table(spark, tables_dir, "api_documents")), root)
-    return read_landed(spark, root)
+    landed = api_documents_landing(read_table(spark, tables_dir, "api_documents"))
+    land_api_documents(landed, fresh_folder(spark, "lake"))
+    return landed
 
 
 def api_documents_daily_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -298,9 +298,11 @@ def players_high_earner_avg_of(players: DataFrame, country: str = "France",
 def player_career_summary(players: DataFrame) -> DataFrame:
     """One row per player across editions. Copies share (sofifa_id, edition)
     and all values, so counting distinct editions and taking values by
-    edition make an explicit dedup (and its shuffle) unnecessary."""
+    edition make an explicit dedup unnecessary. The edition set of a player
+    is bounded by the number of editions, so collecting it keeps the whole
+    summary to one shuffle (a distinct count would add a second)."""
     return players.groupBy("sofifa_id").agg(
-        F.countDistinct("edition").alias("editions"),
+        F.size(F.collect_set("edition")).cast("bigint").alias("editions"),
         F.min("edition").alias("first_edition"),
         F.max("edition").alias("last_edition"),
         F.min_by("overall", "edition").alias("overall_first"),
