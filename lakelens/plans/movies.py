@@ -252,6 +252,10 @@ def movies_top_directors(full: DataFrame, job: str = "Director", k: int = 5) ->
     pairs = _director_pairs(full, job, ["popularity", "revenue"])
     per_director = pairs.groupBy("director").agg(
         F.avg("popularity").alias("avg_popularity"), F.avg("revenue").alias("avg_revenue"))
+    # One row per director, materialised once for both rank passes.
+    from lakelens.session import shared_root
+    shared_root(full.sparkSession)
+    per_director = per_director.checkpoint(eager=True)
     ranked = competition_rank(per_director, "avg_revenue", "revenue_rank")
     ranked = competition_rank(ranked, "avg_popularity", "popularity_rank")
     return (ranked.where((F.col("revenue_rank") <= k) | (F.col("popularity_rank") <= k))

@@ -210,9 +210,18 @@ def players_score_by_country(players: DataFrame, n: int = 20) -> DataFrame:
     return top_k(country_scores(players), [F.col("avg_score").desc_nulls_last(), _nationality_last()], n)
 
 
-def players_score_by_large_country(players: DataFrame, min_count: int = 50, n: int = 20) -> DataFrame:
-    large = country_scores(players).where(F.col("count") > min_count)
-    return top_k(large, [F.col("avg_score").desc_nulls_last(), _nationality_last()], n)
+def players_score_by_large_country(players: DataFrame, min_count: int = 50, n: int = 20,
+                                   count_col: str | None = None) -> DataFrame:
+    """Mean rating per nationality with more than ``min_count`` players. With
+    ``count_col``, the size counts non-NULL values of that column and the
+    columns are named ``overall_avg`` and ``nb_players``."""
+    if count_col is None:
+        large = country_scores(players).where(F.col("count") > min_count)
+        return top_k(large, [F.col("avg_score").desc_nulls_last(), _nationality_last()], n)
+    scores = edition(players).groupBy("nationality_name").agg(
+        F.avg("overall").alias("overall_avg"), F.count(count_col).alias("nb_players"))
+    large = scores.where(F.col("nb_players") > min_count)
+    return top_k(large, [F.col("overall_avg").desc_nulls_last(), _nationality_last()], n)
 
 
 def players_in_large_countries(players: DataFrame, min_count: int = 50) -> DataFrame:

@@ -124,3 +124,22 @@ def test_catalogue_quarantine_lists_unparsable_cells(spark, data_root):
                 want.add((r.id, c, text))
     got = {tuple(r) for r in movies.catalogue_quarantine(m).collect()}
     assert got == want and got
+
+
+def test_sql_over_views_matches_dataframe_form(spark, data_root):
+    from lakelens.operators.reuse import sql_over
+    p = read_table(spark, f"{data_root}/odd", "players")
+    by_sql = sql_over(spark, "SELECT preferred_foot, count(*) AS count FROM p WHERE edition = 22 "
+                             "GROUP BY preferred_foot", p=p)
+    assert sorted(map(tuple, by_sql.collect()), key=repr) == \
+        sorted(map(tuple, players.players_by_foot(p).collect()), key=repr)
+
+
+def test_large_country_variant_counts_named_players(spark, data_root):
+    p = read_table(spark, f"{data_root}/sf0.1", "players")
+    got = players.players_score_by_large_country(p, min_count=50, count_col="short_name")
+    assert got.columns == ["nationality_name", "overall_avg", "nb_players"]
+    e22 = p.where("edition = 22").collect()
+    for r in got.collect():
+        named = [x for x in e22 if x.nationality_name == r.nationality_name and x.short_name is not None]
+        assert r.nb_players == len(named) > 50
