@@ -21,9 +21,10 @@ DEFAULT_FEED = "movie/popular"
 START_PAGE = 1
 END_PAGE = 500
 
-# Integral fields are read as decimals so that a number written in any notation
-# (1.2E3, 1200.0) still reads as a number; other JSON types give NULL.
-_WHOLE = T.DecimalType(38, 0)
+# Integral fields are read as doubles so that a number written in any notation
+# (1.2E3, 1200.0) still reads as a number while a quoted number or any other
+# JSON type gives NULL; whole values are exact up to 2^53.
+_WHOLE = T.DoubleType()
 RECORD_JSON = T.StructType([
     T.StructField("id", _WHOLE),
     T.StructField("title", T.StringType()),
@@ -312,7 +313,7 @@ def _json_field(doc: str, key: str, kind: str) -> str:
         return f"CASE WHEN json_type({doc}, {path}) = 'VARCHAR' THEN json_extract_string({doc}, {path}) END"
     if kind == "whole":
         return (f"CASE WHEN json_type({doc}, {path}) IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
-                f"THEN CAST(round(CAST(json_extract({doc}, {path}) AS DOUBLE)) AS BIGINT) END")
+                f"THEN CAST(trunc(CAST(json_extract({doc}, {path}) AS DOUBLE)) AS BIGINT) END")
     if kind == "number":
         return (f"CASE WHEN json_type({doc}, {path}) IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
                 f"THEN CAST(json_extract({doc}, {path}) AS DOUBLE) END")
