@@ -4,8 +4,10 @@ stay inside whole-stage code generation and behave the same with ANSI mode on or
 
 from lakelens.functions.parsing import (
     NUMBER_TEXT,
+    from_json_typed,
     integer_text,
     is_blank,
+    json_text,
     parse_json_array,
     parse_number,
     safe_divide,
@@ -15,8 +17,10 @@ from lakelens.functions.parsing import (
 
 __all__ = [
     "NUMBER_TEXT",
+    "from_json_typed",
     "integer_text",
     "is_blank",
+    "json_text",
     "parse_json_array",
     "parse_number",
     "safe_divide",

@@ -7,6 +7,8 @@ and they avoid expressions whose result depends on ANSI mode (plain casts,
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,13 +59,74 @@ def strict_date(c: str | Column) -> Column:
     return F.when(c.rlike(ISO_DATE_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def _string_fields(dtype: T.DataType) -> set[str]:
+    if isinstance(dtype, T.StructType):
+        names = set()
+        for f in dtype.fields:
+            if isinstance(f.dataType, T.StringType):
+                names.add(f.name)
+            names |= _string_fields(f.dataType)
+        return names
+    if isinstance(dtype, T.ArrayType):
+        return _string_fields(dtype.elementType)
+    return set()
+
+
+def _as_variant_text(dtype: T.DataType) -> T.DataType:
+    if isinstance(dtype, T.StringType):
+        return T.VariantType()
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, _as_variant_text(f.dataType)) for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(_as_variant_text(dtype.elementType))
+    return dtype
+
+
+def _variant_text_back(value: Column, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.StringType):
+        return json_text(value)
+    if isinstance(dtype, T.StructType):
+        return F.when(value.isNotNull(), F.struct(*[
+            _variant_text_back(value[f.name], f.dataType).alias(f.name) for f in dtype.fields]))
+    if isinstance(dtype, T.ArrayType):
+        return F.transform(value, lambda x: _variant_text_back(x, dtype.elementType))
+    return value
+
+
+def from_json_typed(c: str | Column, schema: T.DataType) -> Column:
+    """``from_json`` where a STRING field whose JSON value is not a string
+    (a number, boolean, object or array) is NULL, as for every other type.
+
+    A JSON parser renders such a value as its text. Texts in which some string
+    field's key is followed by a value that is neither a string nor null are
+    therefore parsed a second way, with those fields read as VARIANT so their
+    JSON type can be checked; all other texts take the plain parse. The test
+    is a regular expression over the text, and a false match only costs the
+    second parse, never a wrong value."""
+    c = _col(c)
+    plain = F.from_json(c, schema)
+    names = _string_fields(schema)
+    if not names:
+        return plain
+    pattern = r'"(?:' + "|".join(re.escape(n) for n in sorted(names)) + r')"\s*:\s*[^"\sn]'
+    typed = _variant_text_back(F.from_json(c, _as_variant_text(schema)), schema)
+    return F.when(c.rlike(pattern), typed).otherwise(plain)
+
+
 def parse_json_array(c: str | Column, element: T.StructType) -> Column:
     """JSON text -> ARRAY<element>. A JSON array gives its elements in order, a
     lone object gives a one-element array, NULL or text that does not parse gives
     NULL. Fields are read by name; missing or wrong-typed ones are NULL."""
-    return F.from_json(_col(c), T.ArrayType(element))
+    return from_json_typed(c, T.ArrayType(element))
 
 
 def safe_divide(a: str | Column, b: str | Column) -> Column:
     """Floating division that gives NULL for a zero or NULL divisor."""
     return F.try_divide(_col(a).cast(T.DoubleType()), _col(b).cast(T.DoubleType()))
+
+
+def json_text(v: str | Column) -> Column:
+    """A VARIANT parsed from JSON -> its text when the JSON value is a string,
+    NULL for any other JSON type (number, boolean, object, array, null)."""
+    v = _col(v)
+    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakelens.functions import strict_date
+from lakelens.functions import from_json_typed, strict_date
 from lakelens.sources.tables import read_table
 
 DEFAULT_FEED = "movie/popular"
@@ -25,23 +25,28 @@ END_PAGE = 500
 # (1.2E3, 1200.0) still reads as a number while a quoted number or any other
 # JSON type gives NULL; whole values are exact up to 2^53.
 _WHOLE = T.DoubleType()
-RECORD_JSON = T.StructType([
-    T.StructField("id", _WHOLE),
-    T.StructField("title", T.StringType()),
-    T.StructField("original_title", T.StringType()),
-    T.StructField("original_language", T.StringType()),
-    T.StructField("release_date", T.StringType()),
-    T.StructField("popularity", T.DoubleType()),
-    T.StructField("vote_count", _WHOLE),
-    T.StructField("vote_average", T.DoubleType()),
-    T.StructField("genre_ids", T.ArrayType(_WHOLE)),
-    T.StructField("adult", T.BooleanType()),
-    T.StructField("video", T.BooleanType()),
-    T.StructField("overview", T.StringType()),
-])
+TEXT_FIELDS = ("title", "original_title", "original_language", "release_date", "overview")
+_RECORD_FIELDS = [("id", _WHOLE), ("title", None), ("original_title", None), ("original_language", None),
+                  ("release_date", None), ("popularity", T.DoubleType()), ("vote_count", _WHOLE),
+                  ("vote_average", T.DoubleType()), ("genre_ids", T.ArrayType(_WHOLE)),
+                  ("adult", T.BooleanType()), ("video", T.BooleanType()), ("overview", None)]
+
+
+def _record_json(text: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(n, text if t is None else t) for n, t in _RECORD_FIELDS])
+
+
+RECORD_JSON = _record_json(T.StringType())
 # Only the results array of a page is needed; other keys are not parsed.
 PAGE_JSON = T.StructType([T.StructField("results", T.ArrayType(RECORD_JSON))])
 
+
+def parse_results(body: F.Column) -> F.Column:
+    """The ``results`` array of a page body; a field whose JSON value has
+    another type than the field is NULL."""
+    return from_json_typed(body, PAGE_JSON)["results"]
+
+
 # The landed record: the declared schema of the raw zone.
 RECORD_SCHEMA = T.StructType([
     T.StructField("snapshot_date", T.DateType()),
@@ -89,7 +94,7 @@ def page_cutoff(feed_pages: DataFrame, feed: str = DEFAULT_FEED,
               .withColumn("_newest", F.row_number().over(newest_first))
               .where(F.col("_newest") == 1)
               .select("run_date", "page", "fetch_id", "http_status",
-                      F.when(ok_status, F.from_json("body", PAGE_JSON)["results"]).alias("results"),
+                      F.when(ok_status, parse_results(F.col("body"))).alias("results"),
                       ok_status.alias("_ok")))
     reason = (F.when(~F.col("_ok"), F.lit("status"))
               .when(F.col("results").isNull(), F.lit("malformed"))

@@ -75,12 +75,14 @@ def test_page_cutoff_reasons_and_retries(spark):
 
 def test_record_fields_read_by_name_and_type(spark):
     # Made-up records with missing keys, numbers in another notation and wrong types.
-    odd = [{"id": 1.2e3, "vote_count": "12", "popularity": 3, "genre_ids": [1, "x"], "adult": "no"},
+    odd = [{"id": 1.2e3, "vote_count": "12", "popularity": 3, "genre_ids": [1, "x"], "adult": "no",
+            "title": 123, "original_language": {"code": "en"}, "overview": "a \"quoted\"\nline"},
            {"title": "Ünïcode", "release_date": None, "vote_count": 7}]
     pages = spark.createDataFrame([_fetch(1, dt.date(2024, 1, 1), 1, 1, 200, _page(odd))], FEED_PAGES_SCHEMA)
     got = feed.feed_raw_ingest(pages).orderBy("position").collect()
     assert (got[0].id, got[0].vote_count, got[0].popularity, got[0].genre_ids, got[0].adult) == \
         (1200, None, 3.0, None, None)
+    assert (got[0].title, got[0].original_language, got[0].overview) == (None, None, 'a "quoted"\nline')
     assert (got[1].id, got[1].title, got[1].release_date, got[1].vote_count) == (None, "Ünïcode", None, 7)
 
 
@@ -94,3 +96,21 @@ def test_genre_dimension_newest_listing(spark):
     got = {r.genre_id: (r.genre_name, r.doc_id) for r in genres.genre_dimension_current(docs).collect()}
     assert got == {1: ("New", 2), 2: ("B", 1)}
     assert [r.doc_id for r in genres.unparsable_genre_docs(docs).collect()] == [4]
+
+
+def test_json_cells_null_wrong_typed_text(spark):
+    from lakelens.functions import parse_json_array
+    from lakelens.plans.movies import CREW_MEMBER
+    # Made-up crew cells: a numeric name, an object job, a lone object, a
+    # string that mentions a key, and text that does not parse.
+    cells = ['[{"name": 7, "job": "Director", "id": 1}]',
+             '{"name": "Ana", "job": {"x": 1}}',
+             '[{"name": "says \\"name\\": 5", "job": "Writer"}]',
+             '[{"name": "Bo", "job": "Director"}',
+             None]
+    df = spark.createDataFrame([(c,) for c in cells], "c STRING")
+    got = [r[0] for r in df.select(parse_json_array("c", CREW_MEMBER)).collect()]
+    assert [(e.name, e.job, e.id) for e in got[0]] == [(None, "Director", 1)]
+    assert [(e.name, e.job) for e in got[1]] == [("Ana", None)]
+    assert [(e.name, e.job) for e in got[2]] == [('says "name": 5', "Writer")]
+    assert got[3] is None and got[4] is None
