@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A decimal or scientific-notation number, optionally signed, with surrounding
-# whitespace allowed. Group 1 is the number itself. "NaN", "Infinity", hex and
+# ASCII whitespace allowed. Group 1 is the number itself. "NaN", "Infinity", hex and
 # Java suffixes such as "1.5d" are deliberately not numbers here.
 NUMBER_TEXT = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 

@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 
 from lakelens.functions import parse_number, strict_date
 
-NUMBER = re.compile(r"\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*")
+# Surrounding whitespace is ASCII whitespace, as for SQL trimming.
+NUMBER = re.compile(r"[ \t\n\x0b\f\r]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[ \t\n\x0b\f\r]*")
 
 
 def python_number(text):
@@ -34,7 +35,7 @@ def python_date(text):
 
 money_text = st.one_of(
     st.none(),
-    st.from_regex(r"\s{0,2}[+-]?[0-9]{1,9}(\.[0-9]{0,3})?([eE][+-]?[0-9]{1,2})?\s{0,2}", fullmatch=True),
+    st.from_regex(r"[ \t]{0,2}[+-]?[0-9]{1,9}(\.[0-9]{0,3})?([eE][+-]?[0-9]{1,2})?[ \t]{0,2}", fullmatch=True),
     st.text(alphabet="0123456789.eE+- xNaInfd,", max_size=8))
 
 date_text = st.one_of(
