@@ -92,10 +92,14 @@ def test_genre_dimension_newest_listing(spark):
         (2, dt.datetime(2024, 2, 1), "en-US", '{"genres": [{"id": 1, "name": "New"}, {"id": 1, "name": "Dup"}]}'),
         (3, dt.datetime(2024, 3, 1), "fr-FR", '{"genres": [{"id": 1, "name": "Nouveau"}]}'),
         (4, dt.datetime(2024, 4, 1), "en-US", '{"genres": [{"id": 1, "na'),
+        (5, dt.datetime(2024, 5, 1), "en-US", '{"genres": [{"id": "1", "name": "Quoted"}, {"id": 3.0, "name": 7}]}'),
     ], "doc_id BIGINT, fetched_at TIMESTAMP, language STRING, body STRING")
     got = {r.genre_id: (r.genre_name, r.doc_id) for r in genres.genre_dimension_current(docs).collect()}
-    assert got == {1: ("New", 2), 2: ("B", 1)}
+    assert got == {1: ("New", 2), 2: ("B", 1), 3: (None, 5)}
     assert [r.doc_id for r in genres.unparsable_genre_docs(docs).collect()] == [4]
+    flat = {(r.doc_id, r.position): (r.genre_id, r.genre_name)
+            for r in genres.genre_dimension_flatten(docs).where("doc_id = 5").collect()}
+    assert flat == {(5, 0): (None, "Quoted"), (5, 1): (3, None)}
 
 
 def test_json_cells_null_wrong_typed_text(spark):
