@@ -260,6 +260,25 @@ def feed_approx_distinct_movies(records: DataFrame, lg_config_k: int = 14) -> Da
         F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_config_k)).alias("approx_movies"))
 
 
+def feed_rank_changes(records: DataFrame, page_size: int = 20) -> DataFrame:
+    """How each movie moved in the feed between consecutive snapshot days it
+    appears on: its best rank per day (``(page - 1) * page_size + position +
+    1``, the first sighting) and the change since its previous day (positive
+    = moved up; NULL on its first day).
+
+    Ranks are reduced to one row per (day, id) by a grouped minimum before the
+    window, so ids repeated across many pages cost one row per day; the
+    window then holds one row per day an id was seen."""
+    best = (records.where(F.col("id").isNotNull())
+            .groupBy("snapshot_date", "id")
+            .agg(F.min((F.col("page") - 1) * page_size + F.col("position") + 1).alias("rank")))
+    by_id = Window.partitionBy("id").orderBy("snapshot_date")
+    return best.select(
+        "snapshot_date", "id", F.col("rank").cast("int").alias("rank"),
+        F.lag("snapshot_date").over(by_id).alias("previous_date"),
+        (F.lag("rank").over(by_id) - F.col("rank")).cast("int").alias("rank_change"))
+
+
 # Jobs over an input folder -------------------------------------------------
 
 def load_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -305,6 +324,10 @@ def feed_genre_popularity_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return feed_genre_popularity(load_records(spark, tables_dir), names)
 
 
+def feed_rank_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_rank_changes(load_records(spark, tables_dir))
+
+
 def feed_approx_distinct_movies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_approx_distinct_movies(load_records(spark, tables_dir))
 
@@ -440,3 +463,13 @@ WITH records AS ({FEED_RECORDS_SQL})
 SELECT original_language, count(*) AS records, count(DISTINCT id) AS approx_movies
 FROM records GROUP BY original_language
 """
+
+FEED_RANK_CHANGES_SQL = f"""
+WITH records AS ({FEED_RECORDS_SQL}),
+best AS (SELECT snapshot_date, id, min((page - 1) * 20 + position + 1) AS rank FROM records
+         WHERE id IS NOT NULL GROUP BY ALL)
+SELECT snapshot_date, id, CAST(rank AS INTEGER) AS rank,
+    lag(snapshot_date) OVER (PARTITION BY id ORDER BY snapshot_date) AS previous_date,
+    CAST(lag(rank) OVER (PARTITION BY id ORDER BY snapshot_date) - rank AS INTEGER) AS rank_change
+FROM best
+"""

@@ -139,6 +139,17 @@ def movies_roi_by_year(movies: DataFrame, n: int = 30) -> DataFrame:
     return top_k(with_roi, [F.col("year").desc_nulls_last()], n)
 
 
+def movies_roi_by_genre(movies: DataFrame) -> DataFrame:
+    """Per genre name (as written): movies carrying it, total revenue and
+    budget, and ROI as a ratio of sums (NULL when the total budget is 0)."""
+    pairs = unnest_json(movies.select("revenue", "budget", "genres"), "genres", NAMED, "g",
+                        keep=["revenue", "budget"])
+    per_genre = pairs.groupBy(F.col("g.name").alias("genre")).agg(
+        F.count(F.lit(1)).alias("nb_movies"),
+        F.sum("revenue").alias("tot_revenue"), F.sum("budget").alias("tot_budget"))
+    return per_genre.withColumn("roi", safe_divide("tot_revenue", "tot_budget"))
+
+
 def movies_avg_releases_by_month(movies: DataFrame) -> DataFrame:
     """Mean titled releases per calendar month, over the years having a
     release in that month; undated movies form one NULL month."""
@@ -326,6 +337,10 @@ def movies_roi_by_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movies_roi_by_year(_movies(spark, tables_dir))
 
 
+def movies_roi_by_genre_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movies_roi_by_genre(_movies(spark, tables_dir))
+
+
 def movies_avg_releases_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movies_avg_releases_by_month(_movies(spark, tables_dir))
 
@@ -425,6 +440,14 @@ SELECT CAST(year(release_date) AS INTEGER) AS year, count(original_title) AS nb_
 FROM movies GROUP BY 1 ORDER BY year DESC NULLS LAST LIMIT 30
 """
 
+MOVIES_ROI_BY_GENRE_SQL = f"""
+WITH pairs AS (SELECT revenue, budget, unnest({_duck_json_array('genres', _NAMED_SPEC)}).name AS genre
+               FROM movies)
+SELECT genre, count(*) AS nb_movies, CAST(sum(revenue) AS BIGINT) AS tot_revenue,
+    CAST(sum(budget) AS BIGINT) AS tot_budget, sum(revenue) / nullif(sum(budget), 0) AS roi
+FROM pairs GROUP BY genre
+"""
+
 MOVIES_WITH_CREDITS_SQL = """
 SELECT m.*, c.movie_id, c.title AS credits_title, c."cast", c.crew
 FROM movies m JOIN credits c ON m.id = c.movie_id
