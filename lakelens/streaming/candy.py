@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakelens.plans.candy import candy_all_state_totals
+from lakelens.streaming import batch_limit
 
 CANDY_SCHEMA = T.StructType([
     T.StructField("state", T.StringType()),
@@ -21,9 +22,8 @@ CANDY_SCHEMA = T.StructType([
 ])
 
 
-def read_candy_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(CANDY_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+def read_candy_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    return (spark.readStream.schema(CANDY_SCHEMA).options(**batch_limit(files_per_batch)).parquet(source_dir))
 
 
 def start_candy_totals_stream(candy: DataFrame, table_path: str, checkpoint: str,

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakelens.plans.api_documents import DATASET, succeeded, url_path, utc_date
 from lakelens.sources import lake
+from lakelens.streaming import batch_limit
 
 API_DOCUMENTS_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
@@ -27,9 +28,8 @@ API_DOCUMENTS_SCHEMA = T.StructType([
 ])
 
 
-def read_request_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(API_DOCUMENTS_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+def read_request_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    return (spark.readStream.schema(API_DOCUMENTS_SCHEMA).options(**batch_limit(files_per_batch)).parquet(source_dir))
 
 
 def landed_documents(requests: DataFrame, max_delay: str = "30 days") -> DataFrame:
@@ -42,7 +42,10 @@ def landed_documents(requests: DataFrame, max_delay: str = "30 days") -> DataFra
 
 def start_document_stream(requests: DataFrame, root: str, checkpoint: str,
                           available_now: bool = False) -> StreamingQuery:
-    writer = (landed_documents(requests).writeStream.format("json").outputMode("append")
+    # Hashed on the partition columns so each (source, day) folder gets one
+    # file per micro-batch.
+    landed = landed_documents(requests).repartition("source", "snapshot_date")
+    writer = (landed.writeStream.format("json").outputMode("append")
               .partitionBy("source", "snapshot_date")
               .option("path", lake.dataset_path(root, lake.RAW, DATASET))
               .option("checkpointLocation", checkpoint))
