@@ -54,3 +54,61 @@ def test_parsers_match_python(spark, numbers, dates):
     got_dates = [r[0] for r in spark.createDataFrame([(x,) for x in dates], "t STRING")
                  .select(strict_date("t")).collect()]
     assert got_dates == [python_date(x) for x in dates]
+
+
+def _brute_cutoff(fetches, end_page):
+    """The cut-off rule written directly: latest fetch per page, keep pages
+    from 1 until the first absent or bad one."""
+    import json
+    out = {}
+    for day in {f[2] for f in fetches}:
+        latest = {}
+        for f in fetches:
+            if f[2] == day and 1 <= f[3] <= end_page:
+                key = (f[4], f[0])
+                if f[3] not in latest or key > latest[f[3]][0]:
+                    latest[f[3]] = (key, f)
+        kept, records, stop, reason = 0, 0, None, None
+        for p in range(1, end_page + 1):
+            if p not in latest:
+                stop, reason = p, "absent"
+                break
+            f = latest[p][1]
+            if f[5] != 200:
+                stop, reason = p, "status"
+                break
+            try:
+                doc = json.loads(f[6]) if f[6] is not None else None
+            except json.JSONDecodeError:
+                doc = None
+            results = doc.get("results") if isinstance(doc, dict) else None
+            if not isinstance(results, list):
+                stop, reason = p, "malformed"
+                break
+            if not results:
+                stop, reason = p, "empty"
+                break
+            kept, records = kept + 1, records + len(results)
+        out[day] = (kept, records, stop, reason, len({f[0] for f in fetches if f[2] == day}))
+    return out
+
+
+_BODIES = [None, "not json", '{"results": []}', '{"results": [{"id": 1}]}',
+           '{"results": [{"id": 1}, {"id": 2}, {"id": 3}]}', '{"page": 1}']
+
+fetch_sets = st.lists(st.tuples(st.integers(1, 3), st.integers(1, 6), st.integers(0, 3),
+                                st.sampled_from([200, 200, 200, 500]), st.sampled_from(_BODIES)),
+                      min_size=1, max_size=40)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
+@given(fetch_sets)
+def test_page_cutoff_matches_brute_force(spark, drawn):
+    from lakelens.plans import feed
+    from lakelens.streaming.feed import FEED_PAGES_SCHEMA
+    fetches = [(i, "movie/popular", dt.date(2024, 1, d), p, dt.datetime(2024, 1, 1, 0, m), s, b)
+               for i, (d, p, m, s, b) in enumerate(drawn)]
+    pages = spark.createDataFrame(fetches, FEED_PAGES_SCHEMA)
+    got = {r.run_date: (r.pages_kept, r.records_kept, r.stop_page, r.stop_reason, r.fetches)
+           for r in feed.feed_page_cutoff_report(pages, end_page=5).collect()}
+    assert got == _brute_cutoff(fetches, 5)
