@@ -355,11 +355,14 @@ CONVERT_SCHEMA = "short_name STRING, value_eur DOUBLE, wage_eur DOUBLE, national
 
 
 def players_editions_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load, store as Parquet partitioned by edition, and return the stored table."""
+    """Load, store as Parquet partitioned by edition (with the per-edition
+    count of unparsable money cells beside it), and return the stored table."""
     from lakelens.session import fresh_folder
+    players = _players(spark, tables_dir)
     path = fresh_folder(spark, "players")
-    write_editions(players_editions_load(_players(spark, tables_dir)), path)
-    return spark.read.parquet(path).select(*EDITION_COLUMNS)
+    write_editions(players_editions_load(players), f"{path}/table")
+    unparsable_money(players).write.mode("overwrite").parquet(f"{path}/unparsable_money")
+    return spark.read.parquet(f"{path}/table").select(*EDITION_COLUMNS)
 
 
 def players_convert_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -143,3 +143,23 @@ def test_large_country_variant_counts_named_players(spark, data_root):
     for r in got.collect():
         named = [x for x in e22 if x.nationality_name == r.nationality_name and x.short_name is not None]
         assert r.nb_players == len(named) > 50
+
+
+def test_unparsable_money_counts(spark, data_root):
+    p = read_table(spark, f"{data_root}/odd", "players")
+    want = {}
+    for r in p.dropDuplicates(["sofifa_id", "edition"]).collect():
+        for col in ("value_eur", "wage_eur"):
+            text = getattr(r, col)
+            if text is None or not text.strip():
+                continue
+            try:
+                float(text.strip())
+            except ValueError:
+                want[(r.edition, col)] = want.get((r.edition, col), 0) + 1
+    got = {}
+    for r in players.unparsable_money(p).collect():
+        for col in ("value_eur", "wage_eur"):
+            if getattr(r, f"{col}_unparsable"):
+                got[(r.edition, col)] = getattr(r, f"{col}_unparsable")
+    assert got == want
