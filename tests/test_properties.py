@@ -112,3 +112,55 @@ def test_page_cutoff_matches_brute_force(spark, drawn):
     got = {r.run_date: (r.pages_kept, r.records_kept, r.stop_page, r.stop_reason, r.fetches)
            for r in feed.feed_page_cutoff_report(pages, end_page=5).collect()}
     assert got == _brute_cutoff(fetches, 5)
+
+
+edge_lists = st.lists(st.tuples(st.integers(1, 30), st.integers(1, 30)), min_size=1, max_size=60)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(edge_lists)
+def test_components_match_union_find(spark, edges):
+    from lakelens.operators.graph import connected_components
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    want = {v: find(v) for v in list(parent)}
+    df = spark.createDataFrame(edges, "src long, dst long")
+    assert {r.vertex: r.component for r in connected_components(df).collect()} == want
+
+
+record_sets = st.lists(st.tuples(st.integers(2000, 2002), st.one_of(st.none(), st.integers(1, 4)),
+                                 st.one_of(st.none(), st.integers(0, 3)), st.integers(1, 3), st.integers(0, 4),
+                                 st.sampled_from(["en", "fr", None])),
+                       min_size=1, max_size=40)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(record_sets)
+def test_top_movie_matches_direct_rule(spark, drawn):
+    from lakelens.plans import feed
+    day = dt.date(2024, 1, 1)
+    seen, rows = set(), []
+    for year, rid, votes, page, pos, lang in drawn:
+        if (page, pos) in seen:
+            continue
+        seen.add((page, pos))
+        rows.append((day, page, pos, rid, f"{year}-01-01", votes, lang, float(pos)))
+    records = spark.createDataFrame(rows, "snapshot_date DATE, page INT, position INT, id BIGINT, "
+                                          "release_date STRING, vote_count BIGINT, original_language STRING, "
+                                          "popularity DOUBLE")
+    want = {}
+    for r in sorted(rows, key=lambda r: (r[5] is None, -(r[5] or 0), r[3] is None, r[3] or 0, r[1], r[2])):
+        want.setdefault(int(r[4][:4]), (r[6], r[5], r[7]))
+    got = {r.year: (r.original_language, r.vote_count, r.popularity)
+           for r in feed.feed_top_movie_per_year(records).collect()}
+    assert got == want
