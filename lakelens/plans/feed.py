@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakelens.functions import from_json_typed, strict_date
+from lakelens.plans.genres import GENRE_DIMENSION_CURRENT_SQL
 from lakelens.sources.tables import read_table
 
 DEFAULT_FEED = "movie/popular"
@@ -475,3 +476,13 @@ SELECT snapshot_date, id, CAST(rank AS INTEGER) AS rank,
     CAST(lag(rank) OVER (PARTITION BY id ORDER BY snapshot_date) - rank AS INTEGER) AS rank_change
 FROM best
 """
+
+FEED_GENRE_POPULARITY_SQL = f"""
+WITH records AS ({FEED_RECORDS_SQL}),
+pairs AS (SELECT snapshot_date, popularity, unnest(genre_ids) AS genre_id FROM records),
+stats AS (SELECT snapshot_date, CAST(genre_id AS INTEGER) AS genre_id, count(*) AS records,
+                 avg(popularity) AS avg_popularity FROM pairs GROUP BY ALL),
+names AS ({GENRE_DIMENSION_CURRENT_SQL})
+SELECT s.snapshot_date, s.genre_id, n.genre_name, s.records, s.avg_popularity
+FROM stats s LEFT JOIN names n ON s.genre_id = n.genre_id
+"""

@@ -566,3 +566,24 @@ def actor_costar_components(credits: DataFrame) -> DataFrame:
 
 def actor_costar_components_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return actor_costar_components(read_table(spark, tables_dir, "credits"))
+
+MOVIES_CATALOGUE_LOAD_SQL = f"""
+SELECT id, title, original_title, original_language, budget, revenue, release_date, runtime, popularity,
+    vote_average, vote_count, status, tagline, overview,
+    {_duck_json_array('genres', _ID_NAME_SPEC)} AS genres,
+    {_duck_json_array('keywords', _ID_NAME_SPEC)} AS keywords,
+    {_duck_json_array('production_companies', _ID_NAME_SPEC)} AS production_companies,
+    {_duck_json_array('production_countries', _COUNTRY_SPEC)} AS production_countries
+FROM (SELECT DISTINCT * FROM movies)
+"""
+
+_CAST_SPEC = ('{"cast_id": "INTEGER", "character": "VARCHAR", "gender": "INTEGER", "id": "BIGINT", '
+              '"name": "VARCHAR", "order": "INTEGER"}')
+_CREW_MEMBER_SPEC = ('{"department": "VARCHAR", "gender": "INTEGER", "id": "BIGINT", "job": "VARCHAR", '
+                     '"name": "VARCHAR"}')
+
+CREDITS_LOAD_SQL = f"""
+SELECT movie_id, title, {_duck_json_array('"cast"', _CAST_SPEC)} AS "cast",
+    {_duck_json_array('crew', _CREW_MEMBER_SPEC)} AS crew
+FROM (SELECT DISTINCT * FROM credits)
+"""

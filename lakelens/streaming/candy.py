@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lakelens.plans.candy import candy_all_state_totals
+from lakelens.plans.candy import CANDY_ALL_STATE_TOTALS_SQL, candy_all_state_totals
 from lakelens.streaming import batch_limit
 
 CANDY_SCHEMA = T.StructType([
@@ -36,3 +36,8 @@ def start_candy_totals_stream(candy: DataFrame, table_path: str, checkpoint: str
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+# Reference SQL (DuckDB): once every bag has arrived, the totals equal the
+# batch totals.
+CANDY_STREAM_TOTALS_SQL = CANDY_ALL_STATE_TOTALS_SQL

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lakelens.plans.api_documents import DATASET, succeeded, url_path, utc_date
+from lakelens.plans.api_documents import API_DOCUMENTS_LANDING_SQL, DATASET, succeeded, url_path, utc_date
 from lakelens.sources import lake
 from lakelens.streaming import batch_limit
 
@@ -61,3 +61,8 @@ def read_landed_documents(spark: SparkSession, root: str) -> DataFrame:
         T.StructField("snapshot_date", T.DateType())])
     return (spark.read.schema(schema).json(lake.dataset_path(root, lake.RAW, DATASET))
             .select("request_id", "source", "snapshot_date", "url_path", "payload"))
+
+
+# Reference SQL (DuckDB): once every request has arrived, the landed rows
+# equal the batch landing.
+API_DOCUMENTS_STREAM_LANDING_SQL = API_DOCUMENTS_LANDING_SQL
