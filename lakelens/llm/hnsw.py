@@ -1,0 +1,134 @@
+"""A hierarchical navigable small-world graph over unit vectors, in numpy.
+
+Nodes are inserted in batches and queries are answered in batches: all searches of
+a batch take their next step together, so each step is a few array operations.
+Neighbours are chosen for variety (a candidate must be closer to the node than to
+the neighbours chosen before it), which keeps tight clusters reachable."""
+
+from __future__ import annotations
+
+import numpy as np
+
+NEIGHBOURS, BUILD_BEAM, BATCH = 16, 48, 512
+
+
+class Layer:
+    """One level: the nodes present there and their neighbour lists (-1: free)."""
+
+    def __init__(self, size: int):
+        self.links = np.full((size, 2 * NEIGHBOURS), -1, np.int64)
+
+
+class Graph:
+    def __init__(self, unit: np.ndarray, seed: int = 0):
+        self.unit = np.ascontiguousarray(unit, np.float32)
+        n = len(unit)
+        draws = np.random.default_rng(seed).random(n)
+        level = np.floor(-np.log(np.maximum(draws, 1e-12)) / np.log(NEIGHBOURS)).astype(int)
+        order = np.argsort(-level, kind="stable")  # upper levels first
+        self.layers, self.entry = [], int(order[0]) if n else -1
+        for depth in range(int(level.max()) if n else -1, -1, -1):
+            layer = Layer(n)
+            nodes = order[:int((level >= depth).sum())]
+            for at in range(0, len(nodes), BATCH):
+                self._insert(layer, nodes[at:at + BATCH], at > 0)
+            self.layers.append(layer)
+
+    def _insert(self, layer: Layer, batch: np.ndarray, search: bool) -> None:
+        near = self.unit[batch] @ self.unit[batch].T
+        np.fill_diagonal(near, -2)
+        keep = min(BUILD_BEAM, len(batch))
+        inside = np.argpartition(-near, keep - 1, axis=1)[:, :keep]
+        ids, score = batch[inside], np.take_along_axis(near, inside, 1)
+        if search:
+            found, value = self._descend(self.unit[batch], BUILD_BEAM, layer)
+            ids, score = np.concatenate([ids, found], 1), np.concatenate([score, value], 1)
+        chosen = self._varied(ids, np.where(ids < 0, -2, score), NEIGHBOURS)
+        layer.links[batch, :NEIGHBOURS] = chosen
+        # Each chosen neighbour links back; a full list is chosen anew.
+        source, target = np.repeat(batch, NEIGHBOURS), chosen.ravel()
+        source, target = source[target >= 0], target[target >= 0]
+        order = np.argsort(target, kind="stable")
+        source, target = source[order], target[order]
+        nodes, first, count = np.unique(target, return_index=True, return_counts=True)
+        rank = np.arange(len(target)) - np.repeat(first, count)
+        close = rank < 4 * NEIGHBOURS
+        back = np.full((len(nodes), int(min(count.max(initial=0), 4 * NEIGHBOURS))), -1, np.int64)
+        back[np.repeat(np.arange(len(nodes)), count)[close], rank[close]] = source[close]
+        every = np.sort(np.concatenate([layer.links[nodes], back], 1), axis=1)[:, ::-1]
+        every[:, 1:][every[:, 1:] == every[:, :-1]] = -1
+        for at in range(0, len(nodes), BATCH):
+            own, some = nodes[at:at + BATCH], every[at:at + BATCH]
+            value = np.einsum("bd,bcd->bc", self.unit[own], self.unit[some])
+            layer.links[own] = self._varied(some, np.where(some < 0, -2, value), 2 * NEIGHBOURS)
+
+    def _varied(self, ids: np.ndarray, score: np.ndarray, most: int) -> np.ndarray:
+        """Up to ``most`` candidates per row, nearest first: varied ones, and then
+        the nearest of the others."""
+        order = np.argsort(-score, axis=1)
+        ids, score = np.take_along_axis(ids, order, 1), np.take_along_axis(score, order, 1)
+        valid = score > -2
+        vectors = self.unit[ids]
+        between = np.matmul(vectors, vectors.transpose(0, 2, 1))
+        chosen = np.zeros(ids.shape, bool)
+        for c in range(ids.shape[1]):
+            closest = np.where(chosen[:, :c], between[:, c, :c], -2).max(1, initial=-2)
+            chosen[:, c] = valid[:, c] & (closest < score[:, c]) & (chosen.sum(1) < most)
+        rank = np.argsort(np.where(chosen, 0, np.where(valid, 1, 2)), axis=1, kind="stable")[:, :most]
+        out = np.where(np.take_along_axis(valid, rank, 1), np.take_along_axis(ids, rank, 1), -1)
+        if out.shape[1] < most:
+            out = np.concatenate([out, np.full((len(out), most - out.shape[1]), -1)], 1)
+        return out
+
+    def _descend(self, queries: np.ndarray, beam: int, last: Layer | None = None) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.full((len(queries), 1), self.entry)
+        for layer in self.layers:
+            ids = self._search(layer, queries, ids[:, :1], 1 if last is not None or layer is not self.layers[-1] else beam)[0]
+        if last is not None:
+            return self._search(last, queries, ids[:, :1], beam)
+        return self._search(self.layers[-1], queries, ids, beam)
+
+    def _search(self, layer: Layer, queries: np.ndarray, start: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        """Beam search in one layer: (ids, similarities) of the ``beam`` best nodes, best first."""
+        n = len(queries)
+        ids = np.full((n, beam), -1, np.int64)
+        score = np.full((n, beam), -2, np.float32)
+        width = min(start.shape[1], beam)
+        ids[:, :width] = start[:, :width]
+        score[:, :width] = np.where(ids[:, :width] < 0, -2, np.einsum("bd,bcd->bc", queries, self.unit[ids[:, :width]]))
+        seen = np.zeros((n, len(self.unit) + 1), bool)  # the last column stands for free places
+        seen[:, -1] = True
+        np.put_along_axis(seen, ids, True, 1)
+        done = ids < 0
+        active, step = np.arange(n), max(1, beam // 32)  # a wide beam expands several nodes at once
+        while len(active):
+            open_ = np.where(done[active], -3, score[active])
+            best = open_.argmax(1)[:, None] if step == 1 else np.argpartition(-open_, step - 1, axis=1)[:, :step]
+            useful = np.take_along_axis(open_, best, 1) > -3
+            going = useful.any(1)
+            active, best, useful = active[going], best[going], useful[going]
+            if not len(active):
+                break
+            done[active[:, None], best] = True
+            fresh = layer.links[ids[active[:, None], best]]
+            fresh[~useful] = -1
+            fresh = fresh.reshape(len(active), -1)
+            if step > 1:
+                fresh = np.sort(fresh, axis=1)
+                fresh[:, 1:][fresh[:, 1:] == fresh[:, :-1]] = -1
+            known = seen[active[:, None], fresh]
+            seen[active[:, None], fresh] = True
+            value = np.where(known, -2, np.einsum("bd,bcd->bc", queries[active], self.unit[fresh])).astype(np.float32)
+            every = np.concatenate([score[active], value], 1)
+            order = np.argpartition(-every, beam - 1, axis=1)[:, :beam]
+            score[active] = np.take_along_axis(every, order, 1)
+            ids[active] = np.take_along_axis(np.concatenate([ids[active], fresh], 1), order, 1)
+            done[active] = np.take_along_axis(np.concatenate([done[active], known], 1), order, 1)
+            ids[active] = np.where(score[active] > -2, ids[active], -1)
+            done[active] |= ids[active] < 0
+        order = np.argsort(-score, axis=1)
+        return np.take_along_axis(ids, order, 1), np.take_along_axis(score, order, 1)
+
+    def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``beam`` nearest nodes found for each query, best first."""
+        return self._descend(np.ascontiguousarray(queries, np.float32), beam)

@@ -93,15 +93,16 @@ def lists(place: np.ndarray, values: np.ndarray, n: int) -> pa.Array:
 
 
 def sketch(documents: DataFrame) -> DataFrame:
-    """(doc_id, key, buckets) of every document."""
+    """(doc_id, text_key, key, buckets) of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in gathered(batches, "text"):
             sets = Sets(table["text"])
-            yield from pa.table({"doc_id": table["doc_id"], "key": pa.array(sets.keys(), pa.binary()),
+            yield from pa.table({"doc_id": table["doc_id"], "text_key": table["text_key"], "key": pa.array(sets.keys(), pa.binary()),
                                  "buckets": lists(*sets.sampled(0, RUNS), len(table))}).to_batches()
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, key binary, buckets array<long>")
+    return documents.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
+        run, "doc_id long, text_key long, key binary, buckets array<long>")
 
 
 def sets_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -219,7 +220,7 @@ def compare(table: pa.Table) -> pa.Table:
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id``, ``key`` (equal for equal shingle sets),
+    """One row per document: ``doc_id``, ``text_key`` (a hash of its text),
     ``group_id`` (smallest doc_id of its group), ``n_links`` (other documents it is
     linked to) and ``kept`` (whether it stands for its group)."""
     shared_root(documents.sparkSession)
@@ -258,8 +259,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     result = grouped.join(stands, "component").select(
         F.col("key").alias("of_key"), F.col("first.of_doc").alias("group_id"), F.col("first.key").alias("group_key"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return (sketched.select("doc_id", "key").join(result, F.col("key") == F.col("of_key"), "left")
-            .select("doc_id", "key", F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("group_id")).alias("group_id"),
+    return (sketched.select("doc_id", "text_key", "key").join(result, F.col("key") == F.col("of_key"), "left")
+            .select("doc_id", "text_key", F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("group_id")).alias("group_id"),
                     F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     (F.col("key").isNull() | ((F.col("key") == F.col("group_key")) & F.col("doc_id").eqNullSafe(F.col("group_id"))))
                     .alias("kept")))
@@ -267,12 +268,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """The documents without all but one of each group; columns stay as they are."""
-    found = near_duplicates(documents)
-    gone = (found.where(~F.col("kept")).select(F.col("doc_id").alias("gone_id")).distinct())
-    single = documents.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")), "left_anti")
-    return single.dropDuplicates(["doc_id", "text"]).select(*documents.columns)
+    gone = (near_duplicates(documents).where(~F.col("kept"))
+            .select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key")).distinct())
+    keyed = documents.withColumn("_text_key", F.xxhash64("text"))
+    left = keyed.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.col("_text_key") == F.col("gone_key")), "left_anti")
+    return left.dropDuplicates(["doc_id", "_text_key"]).select(*documents.columns)
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents, with each document's number of links."""
-    return near_duplicates(read_table(spark, tables_dir, "documents")).drop("key")
+    return near_duplicates(read_table(spark, tables_dir, "documents")).drop("text_key")
