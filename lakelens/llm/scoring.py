@@ -48,6 +48,17 @@ def widen(data: bytes) -> np.ndarray:
     return np.frombuffer(data, f"<u{data[0]}", offset=1).astype(np.int64)
 
 
+def shorten(successor: np.ndarray) -> bytes:
+    """The leading 40 bits of each hash, enough to tell one word's successors apart."""
+    return np.ascontiguousarray(successor.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:]).tobytes()
+
+
+def lengthen(data: bytes) -> np.ndarray:
+    full = np.zeros((len(data) // 5, 8), np.uint8)
+    full[:, 3:] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return full.view("<u8").ravel()
+
+
 class Block:
     """The tokens of some documents, as places in sorted lists of distinct words
     and distinct pairs of neighbours."""
@@ -97,7 +108,7 @@ def corpus_totals(documents: DataFrame, shards: int) -> tuple[int, int, int, lis
     that cut the corpus's word pairs into ``shards`` ranges of similar size."""
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in gathered(batches, "text"):
+        for table in gathered(batches, "text", BLOCK_BYTES):
             block = Block(table)
             learned = block.words[block.word_count > 0]
             key = place(*block.keys()[:2])
@@ -115,15 +126,16 @@ def corpus_totals(documents: DataFrame, shards: int) -> tuple[int, int, int, lis
         sample = np.random.default_rng(0).permutation(np.sort(sample))[:SAMPLES]
         return pa.Table.from_pylist([{
             "words": len(words), "sample": sample.tolist(), "tokens": sum(table["tokens"].to_pylist()),
-            "texts": sum(table["texts"].to_pylist()), "seen": len(table)}])
+            "texts": sum(table["texts"].to_pylist())}], totals_schema)
 
+    totals_schema = pa.schema([("words", pa.int64()), ("sample", pa.list_(pa.int64())), ("tokens", pa.int64()), ("texts", pa.int64())])
     schema = pa.schema([("shard", pa.int32()), ("words", pa.binary()), ("sample", pa.binary()),
                         ("tokens", pa.int64()), ("texts", pa.int64())])
     sent = documents.select("text", "learn").mapInArrow(
         local, "shard int, words binary, sample binary, tokens long, texts long")
     # One short row per shard reaches the driver.
     rows = sent.groupBy("shard").applyInArrow(
-        merge, "words long, sample array<long>, tokens long, texts long, seen long").collect()
+        merge, "words long, sample array<long>, tokens long, texts long").collect()
     sample = np.sort(np.concatenate([np.asarray(r.sample, np.int64) for r in rows] or [np.zeros(0, np.int64)]))
     bounds = sample[np.arange(1, shards) * len(sample) // shards] if len(sample) else sample
     return (sum(r.tokens for r in rows), sum(r.words for r in rows), sum(r.texts for r in rows),
@@ -149,22 +161,24 @@ def score_texts(documents: DataFrame, learn: Column, pair_weight: float = 0.2) -
         return np.searchsorted(bounds, place(context, successor), side="right")
 
     def ask(table: pa.Table) -> pa.Table:
-        context, successor, count = Block(table).keys()
+        block = Block(table)
+        context, successor, count = block.keys()
         number = table["block"][0].as_py()
         rows = []
         for shard, part in split_by_shard(shard_of(context, successor)):
             own = context[part]
             first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+            single = int(np.searchsorted(part, len(block.words)))  # single words come first
             rows.append({"shard": shard, "block": number, "context": own[first].tobytes(),
                          "fan": narrow(np.diff(np.append(first, len(own)))),
-                         "successor": successor[part].tobytes(), "count": narrow(count[part])})
+                         "word": successor[part[:single]].tobytes(), "successor": shorten(successor[part[single:]]), "count": narrow(count[part])})
         return pa.Table.from_pylist(rows, pa.schema([
             ("shard", pa.int32()), ("block", pa.int32()), ("context", pa.binary()), ("fan", pa.binary()),
-            ("successor", pa.binary()), ("count", pa.binary())]))
+            ("word", pa.binary()), ("successor", pa.binary()), ("count", pa.binary())]))
 
     def answer(table: pa.Table) -> pa.Table:
         asked = [(r["block"], np.frombuffer(r["context"], np.uint64), widen(r["fan"]),
-                  np.frombuffer(r["successor"], np.uint64), widen(r["count"])) for r in table.to_pylist()]
+                  np.concatenate([np.frombuffer(r["word"], np.uint64), lengthen(r["successor"])]), widen(r["count"])) for r in table.to_pylist()]
         context = np.concatenate([np.repeat(c, fan) for _, c, fan, _, _ in asked])
         successor = np.concatenate([s for _, _, _, s, _ in asked])
         count = np.concatenate([n for _, _, _, _, n in asked])
@@ -207,7 +221,7 @@ def score_texts(documents: DataFrame, learn: Column, pair_weight: float = 0.2) -
 
     dealt = documents.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")).repartition("block")
     replies = (dealt.groupBy("block").applyInArrow(
-        ask, "shard int, block int, context binary, fan binary, successor binary, count binary")
+        ask, "shard int, block int, context binary, fan binary, word binary, successor binary, count binary")
         .groupBy("shard").applyInArrow(answer, "block int, shard int, exact binary, code binary"))
     return dealt.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
         score, "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

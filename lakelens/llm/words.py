@@ -158,8 +158,9 @@ def gathered(batches: Iterator[pa.RecordBatch], column: str, most: int = 16 << 2
     most ``rows`` rows."""
     kept, held, count = [], 0, 0
     for batch in batches:
-        for at in range(0, len(batch), rows):
-            part = batch.slice(at, rows)
+        step = max(1, min(rows, len(batch) * most // max(1, batch.column(column).nbytes)))
+        for at in range(0, len(batch), step):
+            part = batch.slice(at, step)
             if kept and (held >= most or count + len(part) > rows):
                 yield pa.Table.from_batches(kept)
                 kept, held, count = [], 0, 0
