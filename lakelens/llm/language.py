@@ -28,6 +28,8 @@ from lakelens.sources.tables import read_table
 SAMPLE_DOCUMENTS, SAMPLE_CHARS = 2000, 2000
 # Longer words are read in pieces of this many bytes.
 PIECE = 24
+# Text bytes read at once.
+TABLE_BYTES = 6 << 20
 UNKNOWN = "und"
 
 LETTER_BYTES = np.zeros(256, bool)
@@ -37,9 +39,13 @@ LETTER_BYTES[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = Tr
 def learn_languages(documents: DataFrame, learn: Column) -> tuple[list[str], ByteNetwork | None]:
     """The languages and a network fitted on a bounded sample of the documents in
     ``learn`` that have a language."""
-    sample = (documents.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
-              .select("lang", F.left("text", F.lit(SAMPLE_CHARS)).alias("text"), F.xxhash64("text").alias("draw"))
-              .orderBy("draw", "lang").limit(SAMPLE_DOCUMENTS).collect())
+    labelled = documents.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    # A draw by hash thins the rows first, so that no more than the sample is sorted.
+    odds = int(labelled.count() / (1.2 * SAMPLE_DOCUMENTS)) or 1
+    draw = F.xxhash64("doc_id", "lang")
+    sample = (labelled.where(F.pmod(draw, F.lit(odds)) == 0)
+              .select("lang", F.left("text", F.lit(SAMPLE_CHARS)).alias("text"), draw.alias("draw"))
+              .orderBy("draw", "lang", "text").limit(SAMPLE_DOCUMENTS).collect())
     languages = sorted({r.lang for r in sample})
     if not languages:
         return [], None
@@ -84,11 +90,12 @@ def identify_language(documents: DataFrame, learn: Column, keep: tuple[str, ...]
     languages, network = learn_languages(documents, learn)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in gathered(batches, "_text"):
+        for table in gathered(batches, "_text", TABLE_BYTES):
             words = split_words(table["_text"])
             distinct, place, first = distinct_places(words.hash)
             start, end = words.start[first], words.end[first]
-            letters = np.concatenate([[0], np.cumsum(LETTER_BYTES[words.data])])
+            letters = np.zeros(len(words.data) + 1, np.int32)
+            np.cumsum(LETTER_BYTES[words.data], out=letters[1:])
             lettered = letters[end] > letters[start]
             sums = np.zeros((len(distinct), max(1, len(languages))))
             if network is not None and lettered.any():

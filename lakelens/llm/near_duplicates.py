@@ -47,6 +47,18 @@ PER_RUN = 1 / SIMILARITY
 # Classes compared at once, and how often a larger bucket is split on further shingles.
 BUCKET_ROWS, MAX_DEPTH = 512, 3
 
+# Text bytes read at once.
+TABLE_BYTES = 6 << 20
+
+
+# Lists of classes or documents (about 50 bytes a row) are broadcast up to this many rows.
+BROADCAST_ROWS = 500_000
+
+
+def small(rows: DataFrame) -> DataFrame:
+    """A checkpointed list, broadcast if its counted size allows, else joined by shuffling."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
 
 class Sets:
     """The shingle sets of some texts: 48-bit hashes, sorted within each text."""
@@ -96,7 +108,7 @@ def sketch(documents: DataFrame) -> DataFrame:
     """(doc_id, text_key, key, buckets) of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in gathered(batches, "text"):
+        for table in gathered(batches, "text", TABLE_BYTES):
             sets = Sets(table["text"])
             yield from pa.table({"doc_id": table["doc_id"], "text_key": table["text_key"], "key": pa.array(sets.keys(), pa.binary()),
                                  "buckets": lists(*sets.sampled(0, RUNS), len(table))}).to_batches()
@@ -109,7 +121,7 @@ def sets_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """(vertex, hashes) for every class in ``wanted``, from one document of each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in gathered(batches, "text"):
+        for table in gathered(batches, "text", TABLE_BYTES):
             sets = Sets(table["text"])
             data, cuts = sets.hash.tobytes(), (sets.first * 8).tolist()
             yield from pa.table({"key": pa.array(sets.keys(), pa.binary()), "vertex": table["vertex"], "wanted": table["wanted"],
@@ -234,7 +246,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     near = (sampled.join(crowded, "bucket").groupBy("vertex", "samples").agg(F.sort_array(F.collect_list("bucket")).alias("met"))
             .where(F.size("met") >= F.least(F.lit(SHARED), F.ceil(F.col("samples") / 3)))
             .select("vertex", F.slice("met", 1, BUCKETS).alias("met")).checkpoint())
-    sets = sets_of(documents, classes.join(near, "vertex", "left_semi").select("key", "vertex", "of_doc")).checkpoint()
+    wanted = classes.join(near, "vertex", "left_semi").select("key", "vertex", "of_doc").checkpoint()
+    sets = sets_of(documents, small(wanted)).checkpoint()
     members = split_large(near.select("vertex", F.explode("met").alias("bucket")), sets).checkpoint()
 
     # A bucket above the limit is cut into blocks, and each two blocks meet in one task.
@@ -268,11 +281,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """The documents without all but one of each group; columns stay as they are."""
-    gone = (near_duplicates(documents).where(~F.col("kept"))
-            .select(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key")).distinct())
+    found = (near_duplicates(documents).groupBy(F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_key"))
+             .agg(F.bool_and("kept").alias("kept"), F.count(F.lit(1)).alias("n")).where(~F.col("kept") | (F.col("n") > 1)).checkpoint())
     keyed = documents.withColumn("_text_key", F.xxhash64("text"))
-    left = keyed.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.col("_text_key") == F.col("gone_key")), "left_anti")
-    return left.dropDuplicates(["doc_id", "_text_key"]).select(*documents.columns)
+    same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("_text_key") == F.col("of_key"))
+    # Only rows that occur several times need comparing with each other.
+    single = keyed.join(small(found), same, "left_anti")
+    repeated = keyed.join(small(found.where("kept")), same, "left_semi").dropDuplicates(["doc_id", "_text_key"])
+    return single.unionByName(repeated).select(*documents.columns)
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ from lakelens.session import shared_root
 from lakelens.sources.tables import read_table
 
 SIZE, PHRASE = 20, 8
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
 NO_ID = np.iinfo(np.int64).max
 
 

@@ -32,7 +32,7 @@ from lakelens.sources.tables import read_table
 
 # Text bytes per block of documents, and sampled pairs each shard reports for
 # cutting the pairs into equal ranges.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
 SAMPLES = 256
 
 END, START = np.uint64(0x5851F42D4C957F2D), np.uint64(0xFFFFFFFFFFFFFFFF)
