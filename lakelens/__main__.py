@@ -50,7 +50,9 @@ def main(argv: list[str] | None = None) -> int:
         result = feed_lake.merge_feed_days(feed.feed_raw_ingest(pages, args.feed), args.store)
     else:
         result = feed.feed_page_cutoff_report(pages, args.feed)
-    result.orderBy(*result.columns[:1]).show(100, truncate=False)
+    print(*result.columns, sep="\t")
+    for row in result.orderBy(*result.columns[:1]).toLocalIterator():
+        print(*row, sep="\t")
     return 0
 
 

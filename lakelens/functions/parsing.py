@@ -93,6 +93,15 @@ def _variant_text_back(value: Column, dtype: T.DataType) -> Column:
     return value
 
 
+def is_json(c: str | Column) -> Column:
+    """True when the whole text is one JSON value. The parser would otherwise stop
+    after the first value; inside an array, any text behind it is an error."""
+    c = _col(c)
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    wrapped = F.from_json(F.concat(F.lit("["), c, F.lit(",null]")), "array<string>", strict)
+    return F.coalesce(F.size(wrapped) == 2, F.lit(False))
+
+
 def from_json_typed(c: str | Column, schema: T.DataType) -> Column:
     """``from_json`` where a STRING field whose JSON value is not a string
     (a number, boolean, object or array) is NULL, as for every other type.
@@ -104,13 +113,13 @@ def from_json_typed(c: str | Column, schema: T.DataType) -> Column:
     is a regular expression over the text, and a false match only costs the
     second parse, never a wrong value."""
     c = _col(c)
-    plain = F.from_json(c, schema)
+    plain = F.when(is_json(c), F.from_json(c, schema))
     names = _string_fields(schema)
     if not names:
         return plain
     pattern = r'"(?:' + "|".join(re.escape(n) for n in sorted(names)) + r')"\s*:\s*[^"\sn]'
     typed = _variant_text_back(F.from_json(c, _as_variant_text(schema)), schema)
-    return F.when(c.rlike(pattern), typed).otherwise(plain)
+    return F.when(c.rlike(pattern), F.when(is_json(c), typed)).otherwise(plain)
 
 
 def parse_json_array(c: str | Column, element: T.StructType) -> Column:

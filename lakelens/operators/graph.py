@@ -5,8 +5,8 @@ Uses the alternating large-star / small-star rounds of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (SoCC 2014). Each round is a
 grouped minimum and a join on vertex id, so a round costs a couple of
 shuffles and no vertex's neighbourhood is ever collected in one place (the
-minimum is a partial aggregate, and a hub vertex's edges are split by
-adaptive skew-join handling). Edges are checkpointed to the session's
+minimum is a partial aggregate, and a hub vertex's edges are salted before
+they are joined with it). Edges are checkpointed to the session's
 checkpoint folder after every round, which keeps the lineage short and lets a
 lost executor recompute only the current round. At convergence every vertex
 points at the smallest vertex id of its component."""
@@ -25,17 +25,29 @@ def _canonical(edges: DataFrame) -> DataFrame:
             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
 
 
+SALTS = 8
+
+
+def _with_smallest(edges: DataFrame, key: str, other: str) -> DataFrame:
+    """The edges with ``m``, the smallest ``other`` of their ``key``. A hub's edges
+    are dealt over several salts, each with its own copy of the hub's minimum, so
+    they never meet in one task."""
+    smallest = (edges.groupBy(key).agg(F.min(other).alias("m"))
+                .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
+    return (edges.withColumn("_salt", F.pmod(F.xxhash64(other), F.lit(SALTS)).cast("int"))
+            .join(smallest, [key, "_salt"]).drop("_salt"))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
-    smallest = both.groupBy("u").agg(F.min("v").alias("m"))
-    linked = both.join(smallest, "u").where(F.col("v") > F.col("u"))
+    linked = _with_smallest(both, "u", "v").where(F.col("v") > F.col("u"))
     return _canonical(linked.select(F.col("v").alias("a"), F.least("u", "m").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
-    linked = edges.join(smallest, "a")
+    linked = _with_smallest(edges, "a", "b")
     moved = linked.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
         smallest.select("a", F.col("m").alias("b")))
     return _canonical(moved)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakelens.functions.parsing import is_json
 from lakelens.sources import lake
 from lakelens.sources.tables import read_table
 
@@ -29,7 +30,7 @@ def url_path(url: str | Column) -> Column:
 
 
 def succeeded(status: str = "http_status", payload: str = "payload") -> Column:
-    return F.coalesce((F.col(status) == 200) & F.try_parse_json(payload).isNotNull(), F.lit(False))
+    return F.coalesce((F.col(status) == 200) & is_json(payload), F.lit(False))
 
 
 def api_documents_landing(api_documents: DataFrame) -> DataFrame:

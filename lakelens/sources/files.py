@@ -76,13 +76,18 @@ def scan_editions(spark: SparkSession, pattern: str, schema: T.StructType | str
                          F.regexp_extract(F.col("_metadata.file_name"), edition_regex, 1).cast("int"))
 
 
+# CSV copies keep outer spaces, line breaks and quotes, and tell empty text from NULL.
+EXACT_CSV = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"',
+             "nullValue": "\\N"}
+
+
 def write_table(df: DataFrame, path: str, fmt: str, overwrite: bool = False) -> None:
     """Write ``df`` as ``csv`` (with a header), ``json`` (JSON Lines) or
     ``parquet``. Fails if ``path`` exists unless ``overwrite`` is set, in
     which case the old copy is replaced."""
     writer = df.write.mode("overwrite" if overwrite else "errorifexists")
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(**EXACT_CSV)
     writer.format(fmt).save(path)
 
 
@@ -90,7 +95,7 @@ def read_table_copy(spark: SparkSession, path: str, fmt: str, schema: T.StructTy
     """Read back a copy written by :func:`write_table` with a declared schema."""
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        reader = reader.options(**EXACT_CSV, multiLine=True)
     return reader.format(fmt).load(path)
 
 

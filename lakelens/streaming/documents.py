@@ -1,19 +1,21 @@
 """REST document requests as a stream: land each successful fetch exactly
 once, as it arrives.
 
-Copies of a request (same ``request_id`` and ``requested_at``) are dropped
-with streaming deduplication bounded by a watermark on ``requested_at``, so
-the dedup state only holds the recent window. The file sink commits each
-micro-batch through its metadata log together with the checkpoint, which
-makes the landing exactly-once across restarts."""
+Each micro-batch adds to the (source, day) folders of the raw zone the requests
+that they do not hold yet. However late a request arrives, it lands; copies and
+replayed micro-batches add nothing; and a batch landing can rewrite the same
+folders at any time."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lakelens.plans.api_documents import API_DOCUMENTS_LANDING_SQL, DATASET, succeeded, url_path, utc_date
+from lakelens.plans.api_documents import API_DOCUMENTS_LANDING_SQL, DATASET, api_documents_landing, read_landed
+from lakelens.session import shared_root
 from lakelens.sources import lake
 from lakelens.streaming import batch_limit
 
@@ -32,22 +34,27 @@ def read_request_stream(spark: SparkSession, source_dir: str, files_per_batch: i
     return (spark.readStream.schema(API_DOCUMENTS_SCHEMA).options(**batch_limit(files_per_batch)).parquet(source_dir))
 
 
-def landed_documents(requests: DataFrame, max_delay: str = "30 days") -> DataFrame:
-    """Successful requests, each once, shaped as the raw zone's rows."""
-    ok = (requests.where(succeeded()).withWatermark("requested_at", max_delay)
-          .dropDuplicates(["request_id", "requested_at"]))
-    return ok.select("request_id", "source", utc_date("requested_at").alias("snapshot_date"),
-                     url_path("url").alias("url_path"), "payload")
+def land_batch(requests: DataFrame, root: str) -> None:
+    """Add the successful requests that the raw zone does not hold yet."""
+    spark = requests.sparkSession
+    new = api_documents_landing(requests).checkpoint()
+    days = [r[0] for r in new.select("snapshot_date").distinct().collect()]  # days of one micro-batch
+    if not days:
+        return
+    try:
+        held = read_landed(spark, root).where(F.col("snapshot_date").isin(days)).select("request_id")
+        new = new.join(held, "request_id", "left_anti")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":  # nothing has landed yet
+            raise
+    (new.repartition("source", "snapshot_date").write.mode("append").partitionBy("source", "snapshot_date")
+     .json(lake.dataset_path(root, lake.RAW, DATASET)))
 
 
 def start_document_stream(requests: DataFrame, root: str, checkpoint: str,
                           available_now: bool = False) -> StreamingQuery:
-    # Hashed on the partition columns so each (source, day) folder gets one
-    # file per micro-batch.
-    landed = landed_documents(requests).repartition("source", "snapshot_date")
-    writer = (landed.writeStream.format("json").outputMode("append")
-              .partitionBy("source", "snapshot_date")
-              .option("path", lake.dataset_path(root, lake.RAW, DATASET))
+    shared_root(requests.sparkSession)
+    writer = (requests.writeStream.foreachBatch(lambda batch, _: land_batch(batch, root))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -55,12 +62,7 @@ def start_document_stream(requests: DataFrame, root: str, checkpoint: str,
 
 
 def read_landed_documents(spark: SparkSession, root: str) -> DataFrame:
-    schema = T.StructType([
-        T.StructField("request_id", T.LongType()), T.StructField("url_path", T.StringType()),
-        T.StructField("payload", T.StringType()), T.StructField("source", T.StringType()),
-        T.StructField("snapshot_date", T.DateType())])
-    return (spark.read.schema(schema).json(lake.dataset_path(root, lake.RAW, DATASET))
-            .select("request_id", "source", "snapshot_date", "url_path", "payload"))
+    return read_landed(spark, root)
 
 
 # Reference SQL (DuckDB): once every request has arrived, the landed rows

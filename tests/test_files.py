@@ -74,3 +74,11 @@ def test_edition_files_read_as_one_table(spark, data_root, tmp_path):
     scanned = files.scan_editions(spark, str(tmp_path / "players_*.csv"),
                                   "sofifa_id BIGINT, short_name STRING, overall INT")
     assert rows(scanned.select("sofifa_id", "short_name", "overall", "edition")) == rows(players)
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json", "parquet"])
+def test_copies_keep_awkward_text(spark, tmp_path, fmt):
+    rows = [(1, " outer  "), (2, 'a "quoted", one'), (3, "two\nlines"), (4, ""), (5, None), (6, "back\\slash"), (7, " ")]
+    df = spark.createDataFrame(rows, "id int, name string")
+    files.write_table(df, str(tmp_path / fmt), fmt)
+    assert sorted(map(tuple, files.read_table_copy(spark, str(tmp_path / fmt), fmt, df.schema).collect())) == rows
