@@ -122,11 +122,33 @@ def from_json_typed(c: str | Column, schema: T.DataType) -> Column:
     return F.when(c.rlike(pattern), F.when(is_json(c), typed)).otherwise(plain)
 
 
+def _one_by_one(elements: Column, element: T.StructType) -> Column:
+    """Array elements given as text, each read on its own; one that is not an
+    object is NULL."""
+    return F.transform(elements, lambda x: F.when(x.rlike(r"^\{"), from_json_typed(x, element)))
+
+
 def parse_json_array(c: str | Column, element: T.StructType) -> Column:
     """JSON text -> ARRAY<element>. A JSON array gives its elements in order, a
     lone object gives a one-element array, NULL or text that does not parse gives
-    NULL. Fields are read by name; missing or wrong-typed ones are NULL."""
-    return from_json_typed(c, T.ArrayType(element))
+    NULL. Fields are read by name; missing or wrong-typed ones are NULL, and so
+    are elements that are not objects."""
+    c = _col(c)
+    texts = F.when(is_json(c), F.from_json(c, T.ArrayType(T.StringType())))
+    return F.coalesce(from_json_typed(c, T.ArrayType(element)), _one_by_one(texts, element))
+
+
+def parse_json_field(c: str | Column, field: str, element: T.StructType) -> Column:
+    """The array in one field of a JSON object, read like :func:`parse_json_array`.
+    The parser gives up a whole array for one element that is not an object; only
+    such arrays are read a second time, element by element."""
+    c = _col(c)
+
+    def holding(item: T.DataType) -> T.StructType:
+        return T.StructType([T.StructField(field, T.ArrayType(item))])
+
+    texts = F.when(is_json(c), F.from_json(c, holding(T.StringType())))[field]
+    return F.coalesce(from_json_typed(c, holding(element))[field], _one_by_one(texts, element))
 
 
 def safe_divide(a: str | Column, b: str | Column) -> Column:

@@ -9,14 +9,26 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lakelens.functions.parsing import is_json
+from lakelens.functions.parsing import from_json_typed, is_json, parse_json_field
 from lakelens.sources import lake
 from lakelens.sources.tables import read_table
 
 DATASET = "api_documents"
 
 
+
+def _struct(**fields: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, dtype) for name, dtype in fields.items()])
+
+
+WEATHER_JSON = _struct(name=T.StringType(), dt=T.DoubleType(), main=_struct(temp=T.DoubleType()))
+COMPETITION_JSON = _struct(competition=_struct(code=T.StringType()))
+MATCH_JSON = _struct(id=T.LongType(), homeTeam=_struct(name=T.StringType()), awayTeam=_struct(name=T.StringType()),
+                     score=_struct(fullTime=_struct(home=T.LongType(), away=T.LongType())))
+
+
 def utc_date(ts: str | Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     ts = F.col(ts) if isinstance(ts, str) else ts
@@ -61,6 +73,48 @@ def api_documents_daily_status(api_documents: DataFrame) -> DataFrame:
                 (F.col("requests") - F.col("succeeded")).alias("failed"), "connection_errors", "urls"))
 
 
+def weather_city_daily(landed: DataFrame) -> DataFrame:
+    """Observations and mean, least and greatest temperature per city and UTC day of
+    the observation (not of the request). Fields that are missing or of another JSON
+    type are NULL, and NULL is a city and a day of its own."""
+    is_object = F.col("payload").rlike(r"^\s*\{")
+    seen = landed.where(F.col("source") == "weather").select(
+        F.when(is_object, from_json_typed("payload", WEATHER_JSON)).alias("w"))
+    day = F.date_from_unix_date(F.floor(F.col("w.dt") / 86400).try_cast("int"))
+    temp = F.col("w.main.temp")
+    return seen.groupBy(F.col("w.name").alias("city"), day.alias("day")).agg(
+        F.count(F.lit(1)).alias("observations"), F.avg(temp).alias("avg_temp"),
+        F.min(temp).alias("min_temp"), F.max(temp).alias("max_temp"))
+
+
+def team_match_records(api_documents: DataFrame) -> DataFrame:
+    """Each team's matches won, drawn and lost, and goals, per competition.
+
+    A match is listed in many documents; its newest listing counts (latest request,
+    then larger request id, then later in the document). Without both teams and both
+    goal counts it is not played yet. The pick is a grouped maximum, so a match that
+    every document lists costs one row per task."""
+    listed = api_documents.where((F.col("source") == "matches") & succeeded()).select(
+        "requested_at", "request_id", from_json_typed("payload", COMPETITION_JSON)["competition"]["code"].alias("competition"),
+        F.posexplode(parse_json_field("payload", "matches", MATCH_JSON)).alias("position", "m"))
+    newest = F.max_by(F.struct(
+        "competition", F.col("m.homeTeam.name").alias("home"), F.col("m.awayTeam.name").alias("away"),
+        F.col("m.score.fullTime.home").alias("home_goals"), F.col("m.score.fullTime.away").alias("away_goals")),
+        F.struct("requested_at", "request_id", "position"))
+    played = (listed.where(F.col("m.id").isNotNull()).groupBy("m.id").agg(newest.alias("match")).select("match.*")
+              .dropna(subset=["home", "away", "home_goals", "away_goals"]))
+
+    def side(team: str, own: str, other: str) -> Column:
+        return F.struct(F.col(team).alias("team"), F.col(own).alias("own"), F.col(other).alias("other"))
+
+    sides = played.select("competition", F.explode(F.array(
+        side("home", "home_goals", "away_goals"), side("away", "away_goals", "home_goals"))).alias("s")).select("competition", "s.*")
+    return sides.groupBy("competition", "team").agg(
+        F.count(F.lit(1)).alias("played"), F.count_if(F.col("own") > F.col("other")).alias("won"),
+        F.count_if(F.col("own") == F.col("other")).alias("drawn"), F.count_if(F.col("own") < F.col("other")).alias("lost"),
+        F.sum("own").alias("goals_for"), F.sum("other").alias("goals_against"))
+
+
 LANDED_SCHEMA = ("request_id BIGINT, url_path STRING, payload STRING, source STRING, "
                  "snapshot_date DATE")
 
@@ -73,15 +127,23 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
 def api_documents_landing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land into a fresh raw zone and return the landed rows."""
     from lakelens.session import fresh_folder
-    landed = api_documents_landing(read_table(spark, tables_dir, "api_documents"))
-    land_api_documents(landed, fresh_folder(spark, "lake"))
-    return landed
+    root = fresh_folder(spark, "lake")
+    land_api_documents(api_documents_landing(read_table(spark, tables_dir, "api_documents")), root)
+    return read_landed(spark, root)
 
 
 def api_documents_daily_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return api_documents_daily_status(read_table(spark, tables_dir, "api_documents"))
 
 
+def weather_city_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather_city_daily(api_documents_landing(read_table(spark, tables_dir, "api_documents")))
+
+
+def team_match_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return team_match_records(read_table(spark, tables_dir, "api_documents"))
+
+
 # Reference SQL (DuckDB) over the input tables, stating what the queries return.
 
 API_DOCUMENTS_LANDING_SQL = """

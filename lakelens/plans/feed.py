@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakelens.functions import from_json_typed, strict_date
+from lakelens.functions import strict_date
+from lakelens.functions.parsing import parse_json_field
+from lakelens.operators.reuse import sql_over
 from lakelens.plans.genres import GENRE_DIMENSION_CURRENT_SQL
 from lakelens.sources.tables import read_table
 
@@ -40,14 +42,12 @@ RECORD_JSON = T.StructType([
     T.StructField("video", T.BooleanType()),
     T.StructField("overview", T.StringType()),
 ])
-# Only the results array of a page is needed; other keys are not parsed.
-PAGE_JSON = T.StructType([T.StructField("results", T.ArrayType(RECORD_JSON))])
 
 
 def parse_results(body: F.Column) -> F.Column:
-    """The ``results`` array of a page body; a field whose JSON value has
-    another type than the field is NULL."""
-    return from_json_typed(body, PAGE_JSON)["results"]
+    """The ``results`` array of a page body (other keys are not parsed); a field
+    whose JSON value has another type than the field is NULL."""
+    return parse_json_field(body, "results", RECORD_JSON)
 
 
 # The landed record: the declared schema of the raw zone.
@@ -246,11 +246,53 @@ def feed_genre_popularity(records: DataFrame, genre_names: DataFrame) -> DataFra
     pairs = records.select("snapshot_date", "popularity", F.explode("genre_ids").alias("genre_id"))
     stats = pairs.groupBy("snapshot_date", "genre_id").agg(
         F.count(F.lit(1)).alias("records"), F.avg("popularity").alias("avg_popularity"))
-    names = genre_names.select(F.col("genre_id").cast("int").alias("genre_id"), "genre_name")
+    names = genre_names.select(F.col("genre_id").try_cast("int").alias("genre_id"), "genre_name")
     return stats.join(names, "genre_id", "left").select(
         "snapshot_date", "genre_id", "genre_name", "records", "avg_popularity")
 
 
+def feed_genre_popularity_daily_delta(records: DataFrame, genre_names: DataFrame) -> DataFrame:
+    """Change of each genre's record count and mean popularity from one snapshot
+    day to the next, for every genre of either day. A genre that is absent on a
+    day has no records and no mean then; the first day has no changes.
+
+    Each day's figures are written down twice, as that day's and as the next
+    day's previous ones, so one grouping brings both together."""
+    # One row per calendar day, so the ordering over all of them stays small.
+    days = records.select("snapshot_date").distinct().select(
+        "snapshot_date", F.lag("snapshot_date").over(Window.orderBy("snapshot_date")).alias("previous_date"))
+    stats = feed_genre_popularity(records, genre_names)
+    now = stats.withColumns({"records_before": F.lit(None).cast("bigint"), "popularity_before": F.lit(None).cast("double")})
+    before = (stats.withColumnRenamed("snapshot_date", "previous_date")
+              .join(days, "previous_date").select(
+                  "snapshot_date", "genre_id", "genre_name", F.lit(None).cast("bigint").alias("records"),
+                  F.lit(None).cast("double").alias("avg_popularity"), F.col("records").alias("records_before"),
+                  F.col("avg_popularity").alias("popularity_before")))
+    figures = ("records", "avg_popularity", "records_before", "popularity_before")
+    both = (now.unionByName(before).groupBy("snapshot_date", "genre_id", "genre_name")
+            .agg(*[F.max(c).alias(c) for c in figures]).join(days, "snapshot_date"))
+    count = F.coalesce("records", F.lit(0))
+    return both.select(
+        "snapshot_date", "genre_id", "genre_name", "previous_date", count.cast("bigint").alias("records"),
+        F.when(F.col("previous_date").isNotNull(), count - F.coalesce("records_before", F.lit(0)))
+         .cast("bigint").alias("records_change"),
+        "avg_popularity", (F.col("avg_popularity") - F.col("popularity_before")).alias("popularity_change"))
+
+
+CATALOGUE_COVERAGE = """
+SELECT m.year, count(*) AS movies, count(s.id) AS seen, count(s.id) / count(*) AS share
+FROM (SELECT DISTINCT year(release_date) AS year, id FROM movies WHERE id IS NOT NULL) m
+LEFT JOIN (SELECT DISTINCT id FROM feed_records) s ON m.id = s.id
+GROUP BY m.year
+"""
+
+
+def feed_catalogue_coverage(records: DataFrame, movies: DataFrame) -> DataFrame:
+    """How many of each release year's catalogue movies ever appeared in the feed,
+    asked in SQL over the tables ``feed_records`` and ``movies``."""
+    return sql_over(records.sparkSession, CATALOGUE_COVERAGE, feed_records=records, movies=movies)
+
+
 def feed_approx_distinct_movies(records: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Records and an estimate of distinct movie ids per original language.
 
@@ -289,11 +331,13 @@ def load_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_raw_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land every run date into a fresh raw zone and return the landed records."""
+    """Land every run date into a fresh raw zone, store where each one stopped
+    beside it, and return the landed records."""
     from lakelens.plans.feed_lake import land_raw_feed, read_raw_feed
     from lakelens.session import fresh_folder
     root = fresh_folder(spark, "lake")
     land_raw_feed(load_records(spark, tables_dir), root)
+    feed_page_cutoff_report_job(spark, tables_dir).write.parquet(f"{root}/page_cutoff_report")
     return read_raw_feed(spark, root)
 
 
@@ -305,6 +349,10 @@ def feed_movies_per_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_movies_per_year(load_records(spark, tables_dir))
 
 
+def feed_catalogue_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_catalogue_coverage(load_records(spark, tables_dir), read_table(spark, tables_dir, "movies"))
+
+
 def feed_max_votes_by_language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_max_votes_by_language(load_records(spark, tables_dir))
 
@@ -327,6 +375,12 @@ def feed_genre_popularity_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return feed_genre_popularity(load_records(spark, tables_dir), names)
 
 
+def feed_genre_popularity_daily_delta_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from lakelens.plans.genres import genre_dimension_current
+    names = genre_dimension_current(read_table(spark, tables_dir, "genre_docs"))
+    return feed_genre_popularity_daily_delta(load_records(spark, tables_dir), names)
+
+
 def feed_rank_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_rank_changes(load_records(spark, tables_dir))
 
@@ -486,3 +540,26 @@ names AS ({GENRE_DIMENSION_CURRENT_SQL})
 SELECT s.snapshot_date, s.genre_id, n.genre_name, s.records, s.avg_popularity
 FROM stats s LEFT JOIN names n ON s.genre_id = n.genre_id
 """
+
+FEED_CATALOGUE_COVERAGE_SQL = f"""
+WITH seen AS (SELECT DISTINCT id FROM ({FEED_RECORDS_SQL}))
+SELECT year(release_date) AS year, count(DISTINCT id) AS movies,
+    count(DISTINCT id) FILTER (WHERE id IN (SELECT id FROM seen WHERE id IS NOT NULL)) AS seen,
+    count(DISTINCT id) FILTER (WHERE id IN (SELECT id FROM seen WHERE id IS NOT NULL)) / count(DISTINCT id) AS share
+FROM movies WHERE id IS NOT NULL GROUP BY 1
+"""
+
+FEED_GENRE_POPULARITY_DAILY_DELTA_SQL = f"""
+WITH stats AS ({FEED_GENRE_POPULARITY_SQL}),
+days AS (SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS previous_date
+         FROM (SELECT DISTINCT snapshot_date FROM ({FEED_RECORDS_SQL}))),
+present AS (
+    SELECT d.snapshot_date, d.previous_date, s.genre_id, any_value(s.genre_name) AS genre_name
+    FROM days d JOIN stats s ON s.snapshot_date IN (d.snapshot_date, d.previous_date) GROUP BY ALL)
+SELECT p.snapshot_date, p.genre_id, p.genre_name, p.previous_date, coalesce(a.records, 0) AS records,
+    CASE WHEN p.previous_date IS NOT NULL THEN coalesce(a.records, 0) - coalesce(b.records, 0) END AS records_change,
+    a.avg_popularity, a.avg_popularity - b.avg_popularity AS popularity_change
+FROM present p
+LEFT JOIN stats a ON a.snapshot_date = p.snapshot_date AND a.genre_id IS NOT DISTINCT FROM p.genre_id
+LEFT JOIN stats b ON b.snapshot_date = p.previous_date AND b.genre_id IS NOT DISTINCT FROM p.genre_id
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from lakelens.functions import parse_json_array, safe_divide
 from lakelens.operators.nested import allocate_equally, quarantine_cells, unnest_json
 from lakelens.operators.ranking import competition_rank, top_k, top_n_per_group
+from lakelens.sources.files import read_table_copy, write_table
 from lakelens.sources.tables import read_table
 
 
@@ -313,6 +314,20 @@ def credits_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{path}/table")
 
 
+def catalogue_csv_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the catalogue and the credits as quoted CSV, load both from those files
+    alone, store them and their quarantines as Parquet, and return the catalogue."""
+    from lakelens.session import fresh_folder
+    path = fresh_folder(spark, "csv-catalogue")
+    for name, load, quarantine in (("movies", movies_catalogue_load, catalogue_quarantine),
+                                   ("credits", credits_load, credits_quarantine)):
+        table = read_table(spark, tables_dir, name)
+        write_table(table, f"{path}/export/{name}", "csv")
+        exported = read_table_copy(spark, f"{path}/export/{name}", "csv", table.schema)
+        write_typed(load(exported), quarantine(exported), f"{path}/{name}")
+    return spark.read.parquet(f"{path}/movies/table")
+
+
 def movies_top_budget_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movies_top_budget(_movies(spark, tables_dir))
 
