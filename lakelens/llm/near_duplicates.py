@@ -46,6 +46,8 @@ PER_RUN = 1 / SIMILARITY
 
 # Classes compared at once, and how often a larger bucket is split on further shingles.
 BUCKET_ROWS, MAX_DEPTH = 512, 3
+# Members on which a split is tried first.
+TRIED = 64
 
 # Text bytes read at once.
 TABLE_BYTES = 6 << 20
@@ -135,7 +137,11 @@ def sets_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def split_large(members: DataFrame, sets: DataFrame) -> DataFrame:
     """(vertex, bucket, n): the buckets of at least two classes, large ones split
-    on further sampled shingles where that at least halves the comparisons."""
+    on further sampled shingles where that at least halves the comparisons.
+
+    A split is first tried on about ``TRIED`` members of each bucket, so that a
+    bucket of sets that are truly alike is not split only to be put back. The trial
+    decides how sets are compared, never which."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,20 +158,30 @@ def split_large(members: DataFrame, sets: DataFrame) -> DataFrame:
         sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         return rows.join(sizes, "bucket")
 
+    def parts_of(rows: DataFrame) -> DataFrame:
+        return counted(rows.join(sets, "vertex").select("vertex", "bucket", "hashes")
+                       .mapInArrow(run, "vertex long, parent long, bucket long")).checkpoint()
+
+    def better(parts: DataFrame, whole: DataFrame) -> DataFrame:
+        """Buckets that their parts serve better. Comparisons in a bucket of n: n for each member."""
+        return (parts.groupBy("parent").agg(F.sum("n").alias("after"))
+                .join(whole.groupBy("bucket").agg(F.sum("n").alias("now")), F.col("parent") == F.col("bucket"), "right")
+                .where(F.coalesce("after", F.lit(0)) * 2 < F.col("now")).select(F.col("bucket").alias("split")))
+
     done, current = None, counted(members).checkpoint()
     for _ in range(MAX_DEPTH):
         large = current.where(F.col("n") > BUCKET_ROWS)
         if large.isEmpty():
             break
-        parts = counted(large.join(sets, "vertex").select("vertex", "bucket", "hashes")
-                        .mapInArrow(run, "vertex long, parent long, bucket long")).checkpoint()
-        # Comparisons in a bucket of n: n for each member.
-        better = (parts.groupBy("parent").agg(F.sum("n").alias("after"))
-                  .join(large.groupBy("bucket").agg(F.sum("n").alias("now")), F.col("parent") == F.col("bucket"), "right")
-                  .where(F.coalesce("after", F.lit(0)) * 2 < F.col("now")).select(F.col("bucket").alias("split")))
-        kept = current.join(better, F.col("bucket") == F.col("split"), "left_anti")
+        tried = counted(large.where(F.pmod(F.xxhash64("vertex"), F.ceil(F.col("n") / TRIED)) == 0)
+                        .select("vertex", "bucket")).checkpoint()
+        promising = better(parts_of(tried), tried)
+        large = large.join(promising, F.col("bucket") == F.col("split"), "left_semi").checkpoint()
+        parts = parts_of(large)
+        split = better(parts, large).checkpoint()
+        kept = current.join(split, F.col("bucket") == F.col("split"), "left_anti")
         done = kept if done is None else done.unionByName(kept)
-        current = (parts.join(better, F.col("parent") == F.col("split"), "left_semi")
+        current = (parts.join(split, F.col("parent") == F.col("split"), "left_semi")
                    .select("bucket", "vertex", "n").checkpoint())
     return (current if done is None else done.unionByName(current)).select("vertex", "bucket", "n")
 
