@@ -17,7 +17,9 @@ ten thousand.
 
 No pair of documents is ever written as a row: a bucket reports how many documents
 each class links to, counting every pair only in the first bucket that holds both,
-and one edge per class towards the smallest class it reaches.
+and one edge per class towards the smallest class it reaches. Before any shingle set
+is sent, the short lists of buckets tell which classes have nobody new to meet in a
+bucket; their sets do not go there.
 
 Defined cases: null and empty texts have no words, link with nothing and stay;
 repeated rows are equal documents; rows without an id take part; an empty table
@@ -29,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from lakelens.llm.words import distinct_places, gathered, mix, split_words, window_hashes
@@ -101,6 +103,18 @@ class Sets:
         return self.text[chosen], bucket[chosen].view(np.int64)
 
 
+def packed(hashes: np.ndarray) -> bytes:
+    """The six bytes that a shingle's hash fills."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The hashes that were packed."""
+    full = np.zeros((len(data) // 6, 8), np.uint8)
+    full[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return full.reshape(-1).view("<u8")
+
+
 def lists(place: np.ndarray, values: np.ndarray, n: int) -> pa.Array:
     """One list of values for each place, which come in order."""
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(place, np.arange(n + 1)), pa.int32()), pa.array(values))
@@ -125,7 +139,7 @@ def sets_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in gathered(batches, "text", TABLE_BYTES):
             sets = Sets(table["text"])
-            data, cuts = sets.hash.tobytes(), (sets.first * 8).tolist()
+            data, cuts = packed(sets.hash), (sets.first * 6).tolist()
             yield from pa.table({"key": pa.array(sets.keys(), pa.binary()), "vertex": table["vertex"], "wanted": table["wanted"],
                                  "hashes": pa.array([data[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())}).to_batches()
 
@@ -145,7 +159,7 @@ def split_large(members: DataFrame, sets: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = [np.frombuffer(h, np.uint64) for h in batch.column("hashes").to_pylist()]
+            hashes = [unpacked(h) for h in batch.column("hashes").to_pylist()]
             size = np.array([len(h) for h in hashes], np.int64)
             place = np.repeat(np.arange(len(batch)), size)
             parent = batch.column("bucket").to_numpy()
@@ -215,31 +229,57 @@ def reached(alike: np.ndarray, vertex: np.ndarray) -> np.ndarray:
         label = low
 
 
-def compare(table: pa.Table) -> pa.Table:
-    """Exact links inside each bucket or pair of its blocks: (vertex, links, root)."""
+def units(table: pa.Table) -> tuple[pa.Table, list[tuple[int, int]]]:
+    """The rows by bucket and pair of its blocks, and where each such unit of two or more begins and ends."""
     table = table.sort_by([("bucket", "ascending"), ("low", "ascending"), ("high", "ascending"), ("vertex", "ascending")])
     unit = np.stack([table[c].to_numpy() for c in ("bucket", "low", "high")])
-    edges = np.flatnonzero(np.concatenate([[True], (unit[:, 1:] != unit[:, :-1]).any(0), [True]]))
+    edges = np.flatnonzero(np.concatenate([[True], (unit[:, 1:] != unit[:, :-1]).any(0), [True]])).tolist()
+    return table, [(a, b) for a, b in zip(edges, edges[1:]) if b - a > 1]
+
+
+def facing(block: np.ndarray, low: int, high: int) -> np.ndarray:
+    """Which members of a unit are compared there: those of one block with those of the other."""
+    one, other = block == low, block == high
+    return one[:, None] & other[None, :] | other[:, None] & one[None, :]
+
+
+def meetings(table: pa.Table) -> pa.Table:
+    """The rows whose class meets another one here that it met in no earlier bucket."""
+    table, parts = units(table)
+    bucket, block, low, high = (table[c].to_numpy() for c in ("bucket", "block", "low", "high"))
+    lists, wanted = table["buckets"].combine_chunks(), np.zeros(len(table), bool)
+    first, met = lists.offsets.to_numpy(), lists.values.to_numpy()
+    for a, b in parts:
+        earlier = [(x := met[first[i]:first[i + 1]])[x < bucket[i]].view(np.uint64) for i in range(a, b)]
+        if not any(map(len, earlier)):
+            wanted[a:b] = True
+            continue
+        new = facing(block[a:b], low[a], high[a]) & (common(earlier) == 0)
+        np.fill_diagonal(new, False)
+        wanted[a:b] = new.any(1)
+    return table.drop(["buckets", "task"]).filter(pa.array(wanted))
+
+
+def compare(table: pa.Table) -> pa.Table:
+    """Exact links inside each bucket or pair of its blocks: (vertex, links, root)."""
+    table, parts = units(table)
+    bucket_of, low, high = (table[c].to_numpy() for c in ("bucket", "low", "high"))
     vertex, block, copies = (table[c].to_numpy() for c in ("vertex", "block", "copies"))
     hashes, buckets = table["hashes"], table["buckets"]
     out = []
-    for a, b in zip(edges.tolist(), edges[1:].tolist()):
-        if b - a < 2:
-            continue
-        sets = [np.frombuffer(h, np.uint64) for h in hashes.slice(a, b - a).to_pylist()]
+    for a, b in parts:
+        sets = [unpacked(h) for h in hashes.slice(a, b - a).to_pylist()]
         size = np.array([len(s) for s in sets], np.float64)
         both = common(sets)
         alike = both >= SIMILARITY * (size[:, None] + size[None, :] - both) - 1e-6
-        low, high = unit[1, a], unit[2, a]
-        own = block[a:b]
-        alike &= ((own[:, None] == low) & (own[None, :] == high)) | ((own[:, None] == high) & (own[None, :] == low))
+        alike &= facing(block[a:b], low[a], high[a])
         np.fill_diagonal(alike, False)
         some = np.flatnonzero(alike.any(1))
         if not len(some):
             continue
         alike = alike[np.ix_(some, some)]
         ids, weight = vertex[a:b][some], copies[a:b][some]
-        bucket = unit[0, a]
+        bucket = bucket_of[a]
         earlier = [np.asarray([x for x in buckets[a + int(i)].as_py() if x < bucket], np.int64).view(np.uint64) for i in some]
         counted = alike & (common(earlier) == 0) if any(map(len, earlier)) else alike
         out.append((ids, counted @ weight, reached(alike, ids)))
@@ -272,11 +312,19 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
            .withColumn("block", F.pmod(F.xxhash64("vertex", "bucket"), F.col("blocks")).cast("int"))
            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
            .select("vertex", "bucket", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-    about = (members.groupBy("vertex").agg(F.collect_list("bucket").alias("buckets"))
-             .join(classes.select("vertex", "copies"), "vertex").join(sets, "vertex"))
-    tasks = int(row.count() // (4 * BUCKET_ROWS)) + 1
-    found = (row.join(about, "vertex").withColumn("task", F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(tasks)))
-             .groupBy("task").applyInArrow(lambda t: compare(t), "vertex long, links long, root long").checkpoint())
+    lists_of = members.groupBy("vertex").agg(F.collect_list("bucket").alias("buckets")).checkpoint()
+
+    def by_task(rows: DataFrame, about: DataFrame, size: int) -> GroupedData:
+        """Whole units dealt to tasks of about ``size`` rows."""
+        tasks = int(rows.count() // size) + 1
+        return (rows.join(about, "vertex").withColumn("task", F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(tasks)))
+                .groupBy("task"))
+
+    row = (by_task(row, lists_of, 64 * BUCKET_ROWS)
+           .applyInArrow(lambda t: meetings(t), "vertex long, bucket long, block int, low int, high int").checkpoint())
+    about = lists_of.join(classes.select("vertex", "copies"), "vertex").join(sets, "vertex")
+    found = (by_task(row, about, 4 * BUCKET_ROWS)
+             .applyInArrow(lambda t: compare(t), "vertex long, links long, root long").checkpoint())
 
     groups = connected_components(found.select(F.col("vertex").alias("src"), F.col("root").alias("dst")))
     links = found.groupBy("vertex").agg(F.sum("links").alias("links"))
