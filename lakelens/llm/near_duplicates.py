@@ -46,8 +46,10 @@ SHINGLE, SIMILARITY = 5, 0.8
 RUNS, SHARED, BUCKETS = 16, 4, 6
 PER_RUN = 1 / SIMILARITY
 
-# Classes compared at once, and how often a larger bucket is split on further shingles.
+# Classes in a bucket above which it is split on further shingles, and how often.
 BUCKET_ROWS, MAX_DEPTH = 512, 3
+# Classes compared at once, two blocks of a bucket that stays larger.
+COMPARED_ROWS = 1024
 # Members on which a split is tried first.
 TRIED = 64
 
@@ -173,7 +175,7 @@ def split_large(members: DataFrame, sets: DataFrame) -> DataFrame:
         return rows.join(sizes, "bucket")
 
     def parts_of(rows: DataFrame) -> DataFrame:
-        return counted(rows.join(sets, "vertex").select("vertex", "bucket", "hashes")
+        return counted(sets.join(small(rows), "vertex").select("vertex", "bucket", "hashes")
                        .mapInArrow(run, "vertex long, parent long, bucket long")).checkpoint()
 
     def better(parts: DataFrame, whole: DataFrame) -> DataFrame:
@@ -271,7 +273,7 @@ def compare(table: pa.Table) -> pa.Table:
         sets = [unpacked(h) for h in hashes.slice(a, b - a).to_pylist()]
         size = np.array([len(s) for s in sets], np.float64)
         both = common(sets)
-        alike = both >= SIMILARITY * (size[:, None] + size[None, :] - both) - 1e-6
+        alike = np.stack([row >= SIMILARITY * (n + size - row) - 1e-6 for row, n in zip(both, size)])
         alike &= facing(block[a:b], low[a], high[a])
         np.fill_diagonal(alike, False)
         some = np.flatnonzero(alike.any(1))
@@ -307,8 +309,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     members = split_large(near.select("vertex", F.explode("met").alias("bucket")), sets).checkpoint()
 
     # A bucket above the limit is cut into blocks, and each two blocks meet in one task.
-    blocks = F.ceil(F.col("n") * 2 / BUCKET_ROWS).cast("int")
-    row = (members.withColumn("blocks", F.when(F.col("n") > BUCKET_ROWS, blocks).otherwise(1))
+    blocks = F.ceil(F.col("n") * 2 / COMPARED_ROWS).cast("int")
+    row = (members.withColumn("blocks", F.when(F.col("n") > COMPARED_ROWS, blocks).otherwise(1))
            .withColumn("block", F.pmod(F.xxhash64("vertex", "bucket"), F.col("blocks")).cast("int"))
            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
            .select("vertex", "bucket", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))

@@ -87,6 +87,7 @@ def test_scores_follow_the_counts(spark, small_parts):
 @pytest.mark.parametrize("bucket_rows", [4, 512])
 def test_near_duplicates(spark, monkeypatch, bucket_rows):
     monkeypatch.setattr(near_duplicates, "BUCKET_ROWS", bucket_rows)
+    monkeypatch.setattr(near_duplicates, "COMPARED_ROWS", bucket_rows)
     rows = corpus()
     sets = []
     for _, text in rows:
