@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import json
 import os
 import re
 import sys
@@ -101,8 +102,8 @@ class FeedRestReader(DataSourceReader):
         self.start = int(options.get("start_page", 1))
         self.end = int(options.get("end_page", 5))
         self.block = int(options.get("pages_per_partition", 10))
-        reserved = {"url", "feed", "run_date", "start_page", "end_page", "pages_per_partition", "path"}
-        self.params = {k: v for k, v in options.items() if k not in reserved}
+        # One JSON option, since option names lose their upper case.
+        self.params = json.loads(options.get("query", "{}"))
 
     def partitions(self) -> list[PageBlock]:
         return [PageBlock(p, min(p + self.block - 1, self.end))
@@ -112,7 +113,9 @@ class FeedRestReader(DataSourceReader):
         day = dt.date.fromisoformat(self.run_date)
         for page in range(partition.first, partition.last + 1):
             requested_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            status, body, _ = http_get(page_url(self.base, page, self.run_date, self.params))
+            status, body, error = http_get(page_url(self.base, page, self.run_date, self.params))
+            if status is None:  # no answer at all must not pass for the end of the day
+                raise ConnectionError(f"page {page} of {self.run_date}: {error}")
             if status == 404 and body is None:
                 continue
             yield (page, self.feed, day, page, requested_at, status, body)
@@ -136,13 +139,12 @@ def source_rest_pages(spark: SparkSession, url: str, run_date: dt.date | str, st
                       end_page: int = 5, feed: str = "movie/popular", pages_per_partition: int = 10,
                       **params: str) -> DataFrame:
     """Fetch ``start_page..end_page`` of a feed for ``run_date`` in parallel.
-    Extra keyword arguments (such as an API key) go into the query string."""
+    Extra keyword arguments (such as an API key) go into the query string as they
+    are named. A page that gets no answer after all attempts stops the job."""
     spark.dataSource.register(FeedRestSource)
     reader = (spark.read.format("feed_rest").option("url", url).option("run_date", str(run_date))
               .option("start_page", start_page).option("end_page", end_page).option("feed", feed)
-              .option("pages_per_partition", pages_per_partition))
-    for k, v in params.items():
-        reader = reader.option(k, v)
+              .option("pages_per_partition", pages_per_partition).option("query", json.dumps(params)))
     return reader.load()
 
 
