@@ -1,14 +1,11 @@
 """Near-duplicate vectors by cosine similarity within each label.
 
 Two vectors with the same label are linked when their cosine, in double precision,
-is at least 0.93. Links are found with a hierarchical navigable small-world graph
-per shard of a label's vectors; the vectors of every shard query every shard of
-their label. A query whose beam fills up with links is repeated with a wider one.
-After each search a sample of its queries is compared with all vectors of the
-shard; while the links found fall short of the target recall, all beams widen.
+is at least 0.93. A label's vectors are split into shards, and every pair of shards is
+compared in full, tile by tile, so no link is missed however rare or crowded it is.
 Links join vectors into components.
 
-Equal vectors are searched once and count as many. Each pair of shards reports a
+Equal vectors are compared once and count as many. Each pair of shards reports a
 number of links per vector and one edge towards the smallest vector it reaches,
 never the links themselves.
 
@@ -26,14 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelens.llm.hnsw import BATCH, Graph
 from lakelens.operators.graph import connected_components
 from lakelens.session import shared_root
 from lakelens.sources.tables import read_table
 
 SIMILARITY = 0.93
 SHARD_ROWS = 50_000
-BEAM, AUDITED, RECALL = 48, 128, 0.99
+# Vectors on each side of a tile.
+TILE = 1024
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -43,31 +40,15 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return wide / np.sqrt((wide * wide).sum(1, keepdims=True))
 
 
-def linked(queries: np.ndarray, nodes: np.ndarray, graph: Graph, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """(query, node) of all links found, checked in double precision."""
-    margin = similarity - 1e-4  # the graph compares in single precision
-    audit = np.random.default_rng(1).permutation(len(queries))[:AUDITED]
-    truth = (queries[audit] @ nodes.T >= similarity).sum()
-    beam, out, todo = min(BEAM, len(nodes)), [], np.arange(len(queries))
-    everything = todo
-    while True:
-        wider = []
-        for at in range(0, len(todo), BATCH):
-            part = todo[at:at + BATCH]
-            ids, score = graph.search(queries[part], beam)
-            full = (score[:, -1] >= margin) & (beam < len(nodes))
-            wider.append(part[full])
-            row, column = np.nonzero((score >= margin) & ~full[:, None])
-            query, node = part[row], ids[row, column]
-            exact = np.einsum("ij,ij->i", queries[query], nodes[node]) >= similarity
-            out.append((query[exact], node[exact]))
-        todo = np.concatenate([np.zeros(0, np.int64), *wider])
-        if not len(todo):
-            query, node = (np.concatenate([np.zeros(0, np.int64), *part]) for part in zip(*out))
-            if np.isin(query, audit).sum() >= RECALL * truth or beam >= len(nodes):
-                return query, node
-            out, todo = [], everything
-        beam = min(6 * beam, len(nodes))
+def linked(a: np.ndarray, b: np.ndarray, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(place in ``a``, place in ``b``) of all links, a tile at a time. Within one
+    shard (``b`` is ``a``) each pair comes once, and no vector with itself."""
+    for i in range(0, len(a), TILE):
+        for j in range(i if b is a else 0, len(b), TILE):
+            alike = a[i:i + TILE] @ b[j:j + TILE].T >= similarity
+            left, right = np.nonzero(np.triu(alike, 1) if b is a and i == j else alike)
+            if len(left):
+                yield left + i, right + j
 
 
 def components(vertex: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -118,20 +99,23 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -
                 a, b = (unit(np.frombuffer(row[name], np.float32).reshape(-1, row["length"])) for name in ("data", "data2"))
                 vertex = np.concatenate([np.frombuffer(row["vertex"], np.int64), np.frombuffer(row["vertex2"], np.int64)])
                 copies = np.concatenate([np.frombuffer(row["copies"], np.int64), np.frombuffer(row["copies2"], np.int64)])
+                shift = len(a)
                 if row["shard"] == row["shard2"]:
-                    left, right = linked(a, a, Graph(a), similarity)
-                    vertex, copies = vertex[:len(a)], copies[:len(a)]
-                else:
-                    left, right = linked(a, b, Graph(b), similarity)
-                    back = linked(b, a, Graph(a), similarity)
-                    left, right = np.concatenate([left, back[1]]), np.concatenate([right, back[0]]) + len(a)
-                both = np.unique(np.concatenate([left * len(vertex) + right, right * len(vertex) + left]))
-                left, right = both // len(vertex), both % len(vertex)
-                left, right = left[left != right], right[left != right]
-                links = np.bincount(left, copies[right], len(vertex)).astype(np.int64)
+                    b, shift, vertex, copies = a, 0, vertex[:len(a)], copies[:len(a)]
+                links, places = np.zeros(len(vertex), np.int64), np.arange(len(vertex))
+                group = places
+                for left, right in linked(a, b, similarity):
+                    right = right + shift
+                    np.add.at(links, left, copies[right])
+                    np.add.at(links, right, copies[left])
+                    apart = group[left] != group[right]
+                    if apart.any():
+                        group = components(places, group[left[apart]], group[right[apart]])[group]
+                root = vertex.copy()
+                np.minimum.at(root, group, vertex)
                 some = links > 0
                 yield pa.RecordBatch.from_pydict({
-                    "vertex": vertex[some], "links": links[some], "root": components(vertex, left, right)[some]})
+                    "vertex": vertex[some], "links": links[some], "root": root[group][some]})
 
     other = shards.select("label", "length", *[F.col(c).alias(f"{c}2") for c in ("shard", "vertex", "copies", "data")])
     pairs = shards.join(other, ["label", "length"]).where("shard <= shard2")

@@ -119,6 +119,22 @@ def test_near_duplicate_vectors(spark, monkeypatch):
         [*((r[0], int(n) - 1) for r, n in zip(good, alike.sum(1))), *((r[0], 0) for r in odd[:-1])])
 
 
+def link_counts(spark, vectors):
+    """Links per vector, found by the operator and by comparing all pairs."""
+    rows = [(i, [float(x) for x in v], 0) for i, v in enumerate(vectors.astype(np.float32))]
+    got = embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    unit = np.array([r[1] for r in rows])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    return [r.n_links for r in sorted(got)], ((unit @ unit.T >= 0.93).sum(1) - 1).tolist()
+
+
+def test_vectors_in_large_groups_of_near_copies(spark):
+    rng = np.random.default_rng(0)
+    group = rng.permutation(np.arange(500) % 10)
+    got, expected = link_counts(spark, rng.normal(size=(10, 64))[group] + rng.normal(size=(500, 64)) * 0.05)
+    assert min(expected) == 49 and got == expected
+
+
 def test_elias_fano_round_trip():
     values = np.sort(np.random.default_rng(2).integers(0, 100_000, 3000))
     assert (eliasfano.EliasFano(values).get(np.arange(3000)) == values).all()
