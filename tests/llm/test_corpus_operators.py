@@ -135,6 +135,13 @@ def test_vectors_in_large_groups_of_near_copies(spark):
     assert min(expected) == 49 and got == expected
 
 
+def test_small_group_beside_a_large_one(spark):
+    rng = np.random.default_rng(85)
+    small = rng.permutation(500) < 49
+    got, expected = link_counts(spark, rng.normal(size=(2, 64))[small.astype(int)] + rng.normal(size=(500, 64)) * 0.05)
+    assert set(expected) == {48, 450} and got == expected
+
+
 def test_elias_fano_round_trip():
     values = np.sort(np.random.default_rng(2).integers(0, 100_000, 3000))
     assert (eliasfano.EliasFano(values).get(np.arange(3000)) == values).all()
