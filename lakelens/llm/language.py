@@ -3,7 +3,7 @@
 The network reads each word and gives language probabilities at every byte; a
 document's probabilities are their mean over all bytes of its words that hold a
 letter. A word that occurs many times in a batch is read once. The network learns
-from a bounded sample of labelled documents.
+from a bounded sample of labelled documents, drawn for each language by itself.
 
 Defined cases: a null text, and a text without a letter, is ``und`` with score 0;
 documents without a language are never learned from; when there is nothing to learn
@@ -17,15 +17,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakelens.llm.network import ByteNetwork
 from lakelens.llm.words import distinct_places, gathered, split_words
 from lakelens.sources.tables import read_table
 
-# The sample for learning: documents, and characters read of each.
-SAMPLE_DOCUMENTS, SAMPLE_CHARS = 2000, 2000
+# The sample for learning: documents of all languages together, documents of each
+# language at least (if it has them), and characters read of each document.
+SAMPLE_DOCUMENTS, LEAST_DOCUMENTS, SAMPLE_CHARS = 2000, 50, 2000
+# A longer text is read in this many pieces, spread evenly from its start to its end.
+SAMPLE_PIECES = 10
 # Longer words are read in pieces of this many bytes.
 PIECE = 24
 # Text bytes read at once.
@@ -36,16 +39,39 @@ LETTER_BYTES = np.zeros(256, bool)
 LETTER_BYTES[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
 
+def excerpt(text: Column) -> Column:
+    """At most about ``SAMPLE_CHARS`` characters from all over a text."""
+    size, piece = F.length(text), SAMPLE_CHARS // SAMPLE_PIECES
+    starts = [(1 + (size - piece) * (i / (SAMPLE_PIECES - 1))).cast("int") for i in range(SAMPLE_PIECES)]
+    return F.when(size <= SAMPLE_CHARS, text).otherwise(
+        F.concat_ws(" ", *[F.substr(text, start, F.lit(piece)) for start in starts]))
+
+
+def draw_sample(labelled: DataFrame) -> list[Row]:
+    """``lang`` and ``text`` of equally many documents of each language, or of all that
+    a rarer language has. Repeated rows count once."""
+    draw = F.xxhash64("doc_id", "lang", "text")
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct(draw).alias("size")).collect()
+    if not sizes:
+        return []
+    each = max(LEAST_DOCUMENTS, SAMPLE_DOCUMENTS // len(sizes))
+    # A draw by hash thins each language's rows first, so that few more than the sample are collected.
+    odds = F.create_map(*[F.lit(x) for r in sizes for x in (r.lang, int(r.size / (1.2 * each)) or 1)])
+    drawn = (labelled.where(F.pmod(draw, odds[F.col("lang")]) == 0)
+             .select("lang", excerpt(F.col("text")).alias("text"), draw.alias("draw"))
+             .dropDuplicates(["lang", "draw"]).collect())
+    taken, sample = Counter(), []
+    for row in sorted(drawn, key=lambda r: (r.draw, r.lang)):
+        taken[row.lang] += 1
+        if taken[row.lang] <= each:
+            sample.append(row)
+    return sample
+
+
 def learn_languages(documents: DataFrame, learn: Column) -> tuple[list[str], ByteNetwork | None]:
     """The languages and a network fitted on a bounded sample of the documents in
     ``learn`` that have a language."""
-    labelled = documents.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    # A draw by hash thins the rows first, so that no more than the sample is sorted.
-    odds = int(labelled.count() / (1.2 * SAMPLE_DOCUMENTS)) or 1
-    draw = F.xxhash64("doc_id", "lang")
-    sample = (labelled.where(F.pmod(draw, F.lit(odds)) == 0)
-              .select("lang", F.left("text", F.lit(SAMPLE_CHARS)).alias("text"), draw.alias("draw"))
-              .orderBy("draw", "lang", "text").limit(SAMPLE_DOCUMENTS).collect())
+    sample = draw_sample(documents.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull()))
     languages = sorted({r.lang for r in sample})
     if not languages:
         return [], None

@@ -131,3 +131,19 @@ def test_language_of_held_out_documents(spark, data_root):
     assert right / total > 0.95
     odd = language.identify_language(documents(spark, [None, "", "123 — 4", "the"]), F.lit(False), ("doc_id",))
     assert {r.lang_pred for r in odd.collect()} == {"und"}
+
+
+def test_rare_language_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_DOCUMENTS", 20)
+    rows = [(i, f"common words {i}", "aa") for i in range(4000)] + [(None, "sparse tongue", "bb")] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language.learn_languages(docs, F.lit(True))[0] == ["aa", "bb"]
+
+
+def test_long_texts_are_learned_from_all_over(spark):
+    text = " ".join(f"w{i:05}" for i in range(5000))
+    short, long = (r[0] for r in spark.createDataFrame([(text[:2000],), (text,)], "text string")
+                   .select(language.excerpt(F.col("text"))).collect())
+    assert short == text[:2000] and len(long) < 2100
+    assert all(any(f"w{i // 100:03}" in long for i in range(at, at + 1000, 100)) for at in range(0, 5000, 1000))
+    assert long.startswith("w00000") and long.endswith("w04999")
