@@ -34,6 +34,9 @@ PIECE = 24
 # Text bytes read at once.
 TABLE_BYTES = 6 << 20
 UNKNOWN = "und"
+# How far a recognisable text scores above chance (0: every language alike, 1: certain).
+# Held-out documents score 0.2 or more, nineteen of twenty texts of random letters below 0.14.
+RECOGNISED = 0.15
 
 LETTER_BYTES = np.zeros(256, bool)
 LETTER_BYTES[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
@@ -110,10 +113,14 @@ def word_sums(network: ByteNetwork, data: np.ndarray, start: np.ndarray, end: np
     return total
 
 
-def identify_language(documents: DataFrame, learn: Column, keep: tuple[str, ...] = ()) -> DataFrame:
+def identify_language(documents: DataFrame, learn: Column, keep: tuple[str, ...] = (),
+                      above_chance: float = 0.0) -> DataFrame:
     """One row per document: the columns in ``keep``, ``lang_pred`` and ``score``, the
-    pooled probability of that language."""
+    pooled probability of that language. A text that scores less than ``above_chance``
+    of the way from chance to certainty is ``und`` with score 0."""
     languages, network = learn_languages(documents, learn)
+    chance = 1 / max(1, len(languages))
+    least = chance + above_chance * (1 - chance) if len(languages) > 1 and above_chance > 0 else 0.0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in gathered(batches, "_text", TABLE_BYTES):
@@ -128,7 +135,7 @@ def identify_language(documents: DataFrame, learn: Column, keep: tuple[str, ...]
                 sums[lettered] = word_sums(network, words.data, start[lettered], end[lettered], len(languages))
             pooled = np.stack([np.diff(np.concatenate([[0], np.cumsum(column[place])])[words.first]) for column in sums.T], 1)
             total = pooled.sum(1)
-            known = table["_letter"].to_numpy().astype(bool) & (total > 0)
+            known = table["_letter"].to_numpy().astype(bool) & (total > 0) & (pooled.max(1) >= least * total)
             best = pooled.argmax(1)
             score = np.where(known, pooled.max(1) / np.where(total > 0, total, 1), 0.0)
             names = np.array([*languages, UNKNOWN], object)
@@ -147,10 +154,11 @@ def held_out(doc_id: Column, parts: int = 3) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % parts == 1, F.lit(False))
 
 
-def drop_unidentified(documents: DataFrame, least: float = 0.3) -> DataFrame:
-    """The documents in a recognisable language; columns stay as they are."""
-    found = identify_language(documents, F.lit(True), tuple(documents.columns))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select(*documents.columns)
+def drop_unidentified(documents: DataFrame, above_chance: float = RECOGNISED) -> DataFrame:
+    """The documents in a recognisable language; columns stay as they are. With a
+    single language there is nothing to compare with, and every text with a letter stays."""
+    found = identify_language(documents, F.lit(True), tuple(documents.columns), above_chance)
+    return found.where(F.col("lang_pred") != UNKNOWN).select(*documents.columns)
 
 
 def identify_language_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ with nulls, repeats, ties, odd characters and columns whose names clash."""
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -147,3 +149,13 @@ def test_long_texts_are_learned_from_all_over(spark):
     assert short == text[:2000] and len(long) < 2100
     assert all(any(f"w{i // 100:03}" in long for i in range(at, at + 1000, 100)) for at in range(0, 5000, 1000))
     assert long.startswith("w00000") and long.endswith("w04999")
+
+
+def test_most_letter_noise_is_dropped(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    rng = random.Random(0)  # the noise is made up for the test
+    noise = [(-1 - i, " ".join("".join(rng.choices(string.ascii_lowercase, k=rng.randint(2, 9))) for _ in range(80)), None)
+             for i in range(100)]
+    kept = language.drop_unidentified(docs.unionByName(spark.createDataFrame(noise, docs.schema)))
+    clean, noisy = kept.selectExpr("count_if(doc_id >= 0)", "count_if(doc_id < 0)").first()
+    assert clean == docs.where(F.col("text").rlike(r"\p{L}")).count() and noisy < 50
