@@ -90,15 +90,15 @@ def page_url(base: str, page: int, run_date: str, params: dict[str, str]) -> str
 
 
 class PageBlock(InputPartition):
-    def __init__(self, first: int, last: int):
-        self.first, self.last = first, last
+    def __init__(self, run_date: str, first: int, last: int):
+        self.run_date, self.first, self.last = run_date, first, last
 
 
 class FeedRestReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.base = options["url"]
         self.feed = options.get("feed", "movie/popular")
-        self.run_date = options["run_date"]
+        self.run_dates = options["run_date"].split(",")
         self.start = int(options.get("start_page", 1))
         self.end = int(options.get("end_page", 5))
         self.block = int(options.get("pages_per_partition", 10))
@@ -106,16 +106,16 @@ class FeedRestReader(DataSourceReader):
         self.params = json.loads(options.get("query", "{}"))
 
     def partitions(self) -> list[PageBlock]:
-        return [PageBlock(p, min(p + self.block - 1, self.end))
-                for p in range(self.start, self.end + 1, self.block)]
+        return [PageBlock(day, p, min(p + self.block - 1, self.end))
+                for day in self.run_dates for p in range(self.start, self.end + 1, self.block)]
 
     def read(self, partition: PageBlock) -> Iterator[tuple]:
-        day = dt.date.fromisoformat(self.run_date)
+        day = dt.date.fromisoformat(partition.run_date)
         for page in range(partition.first, partition.last + 1):
             requested_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            status, body, error = http_get(page_url(self.base, page, self.run_date, self.params))
+            status, body, error = http_get(page_url(self.base, page, partition.run_date, self.params))
             if status is None:  # no answer at all must not pass for the end of the day
-                raise ConnectionError(f"page {page} of {self.run_date}: {error}")
+                raise ConnectionError(f"page {page} of {partition.run_date}: {error}")
             if status == 404 and body is None:
                 continue
             yield (page, self.feed, day, page, requested_at, status, body)
@@ -135,23 +135,25 @@ class FeedRestSource(DataSource):
         return FeedRestReader(self.options)
 
 
-def source_rest_pages(spark: SparkSession, url: str, run_date: dt.date | str, start_page: int = 1,
+def source_rest_pages(spark: SparkSession, url: str, run_date: dt.date | str | list[dt.date], start_page: int = 1,
                       end_page: int = 5, feed: str = "movie/popular", pages_per_partition: int = 10,
                       **params: str) -> DataFrame:
-    """Fetch ``start_page..end_page`` of a feed for ``run_date`` in parallel.
+    """Fetch ``start_page..end_page`` of a feed for ``run_date`` in parallel. Saved
+    responses of several run dates can be fetched at once by giving a list of them.
     Extra keyword arguments (such as an API key) go into the query string as they
     are named. A page that gets no answer after all attempts stops the job."""
     spark.dataSource.register(FeedRestSource)
-    reader = (spark.read.format("feed_rest").option("url", url).option("run_date", str(run_date))
+    days = ",".join(map(str, run_date if isinstance(run_date, list) else [run_date]))
+    reader = (spark.read.format("feed_rest").option("url", url).option("run_date", days)
               .option("start_page", start_page).option("end_page", end_page).option("feed", feed)
               .option("pages_per_partition", pages_per_partition).option("query", json.dumps(params)))
     return reader.load()
 
 
-def feed_rest_fetch(spark: SparkSession, url: str, run_date: dt.date | str, start_page: int = 1,
+def feed_rest_fetch(spark: SparkSession, url: str, run_date: dt.date | str | list[dt.date], start_page: int = 1,
                     end_page: int = 5, feed: str = "movie/popular", **params: str) -> DataFrame:
     """Fetched pages reduced to the raw snapshot: records of the pages before
-    the first failed or empty one. The fetched pages are checkpointed first,
+    the first failed or empty one of each run date. The fetched pages are checkpointed first,
     so the remote API is called once per page even though the cut-off and
     the records read them twice."""
     from lakelens.plans.feed import feed_raw_ingest
