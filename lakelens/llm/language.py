@@ -42,11 +42,11 @@ LETTER_BYTES = np.zeros(256, bool)
 LETTER_BYTES[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
 
-def excerpt(text: Column) -> Column:
-    """At most about ``SAMPLE_CHARS`` characters from all over a text."""
-    size, piece = F.length(text), SAMPLE_CHARS // SAMPLE_PIECES
+def excerpt(text: Column, chars: int = SAMPLE_CHARS) -> Column:
+    """At most about ``chars`` characters from all over a text."""
+    size, piece = F.length(text), chars // SAMPLE_PIECES
     starts = [(1 + (size - piece) * (i / (SAMPLE_PIECES - 1))).cast("int") for i in range(SAMPLE_PIECES)]
-    return F.when(size <= SAMPLE_CHARS, text).otherwise(
+    return F.when(size <= chars, text).otherwise(
         F.concat_ws(" ", *[F.substr(text, start, F.lit(piece)) for start in starts]))
 
 

@@ -87,7 +87,7 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def _hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hash of each span of bytes, by differences of one running sum."""
     power, inverse = _BYTES.upto(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
@@ -114,7 +114,7 @@ def split_words(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Word
     while at < len(start):
         upto = max(at + 1, int(np.searchsorted(end, start[at] + PIECE_BYTES, side="right")))
         low, high = start[at], end[upto - 1]
-        hashes[at:upto] = _hash_spans(data[low:high], start[at:upto] - low, end[at:upto] - low)
+        hashes[at:upto] = hash_spans(data[low:high], start[at:upto] - low, end[at:upto] - low)
         at = upto
     return Words(data, start, end, hashes, np.searchsorted(start, offsets, side="left"))
 
