@@ -33,6 +33,9 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # 500 bytes each); a larger one is joined by shuffling.
 BROADCAST_ROWS = 200_000
 
+# Contaminated documents are named to every task up to this many (16 bytes each).
+BROADCAST_DOCUMENTS = 1_000_000
+
 
 def word_list(text: Column) -> Column:
     """The normalised words of a text; null gives an empty list."""
@@ -117,6 +120,17 @@ def is_contaminated(n_hit: Column, n_words: Column) -> Column:
     return (n_hit > 0) & (n_hit * 20 >= n_words)
 
 
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents without contaminated ones; columns stay as they are. The list of
+    those that go is short as a rule and then sent to every task, so texts stay where they are."""
+    found = find_contamination(documents, benchmark).where(is_contaminated(F.col("n_hit"), F.col("n_words")))
+    bad = found.select(F.col("doc_id").alias("bad_id"), F.col("text_key").alias("bad_key")).distinct().checkpoint()
+    if bad.count() <= BROADCAST_DOCUMENTS:
+        bad = F.broadcast(bad)
+    same = F.col("doc.doc_id").eqNullSafe(F.col("bad_id")) & (F.xxhash64("doc.doc_id", "doc.text") == F.col("bad_key"))
+    return documents.select(F.struct("*").alias("doc")).join(bad, same, "left_anti").select("doc.*")
+
+
 def benchmark_overlap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark words in every document, and whether it counts as contaminated."""
     found = find_contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakelens.llm.network import ByteNetwork
-from lakelens.llm.words import distinct_places, gathered, split_words
+from lakelens.llm.words import distinct_places, split_words
 from lakelens.sources.tables import read_table
 
 # The sample for learning: documents of all languages together, documents of each
@@ -113,40 +113,48 @@ def word_sums(network: ByteNetwork, data: np.ndarray, start: np.ndarray, end: np
     return total
 
 
-def identify_language(documents: DataFrame, learn: Column, keep: tuple[str, ...] = (),
-                      above_chance: float = 0.0) -> DataFrame:
-    """One row per document: the columns in ``keep``, ``lang_pred`` and ``score``, the
-    pooled probability of that language. A text that scores less than ``above_chance``
-    of the way from chance to certainty is ``und`` with score 0."""
-    languages, network = learn_languages(documents, learn)
+def language_of(text: Column, languages: list[str], network: ByteNetwork | None, above_chance: float = 0.0) -> Column:
+    """``{lang_pred, score}`` of a text column: the likeliest language and its pooled
+    probability. Only the texts go to Python; other columns of the table stay behind."""
     chance = 1 / max(1, len(languages))
     least = chance + above_chance * (1 - chance) if len(languages) > 1 and above_chance > 0 else 0.0
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in gathered(batches, "_text", TABLE_BYTES):
-            words = split_words(table["_text"])
-            distinct, place, first = distinct_places(words.hash)
-            start, end = words.start[first], words.end[first]
-            letters = np.zeros(len(words.data) + 1, np.int32)
-            np.cumsum(LETTER_BYTES[words.data], out=letters[1:])
-            lettered = letters[end] > letters[start]
-            sums = np.zeros((len(distinct), max(1, len(languages))))
-            if network is not None and lettered.any():
-                sums[lettered] = word_sums(network, words.data, start[lettered], end[lettered], len(languages))
-            pooled = np.stack([np.diff(np.concatenate([[0], np.cumsum(column[place])])[words.first]) for column in sums.T], 1)
-            total = pooled.sum(1)
-            known = table["_letter"].to_numpy().astype(bool) & (total > 0) & (pooled.max(1) >= least * total)
-            best = pooled.argmax(1)
-            score = np.where(known, pooled.max(1) / np.where(total > 0, total, 1), 0.0)
-            names = np.array([*languages, UNKNOWN], object)
-            out = table.drop(["_text", "_letter"]).append_column(
-                "lang_pred", pa.array(names[np.where(known, best, len(languages))], pa.string()))
-            yield from out.append_column("score", pa.array(np.clip(score, 0, 1))).combine_chunks().to_batches()
-
-    given = documents.select(*keep, F.col("text").alias("_text"), F.coalesce(
-        F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_letter"))
-    types = ", ".join(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in keep)
-    return given.mapInArrow(run, f"{types}, lang_pred string, score double")
+    names = np.array([*languages, UNKNOWN], object)
+
+    def judged(texts: pa.Array, lettered_text: pa.Array) -> pa.StructArray:
+        words = split_words(texts)
+        distinct, place, first = distinct_places(words.hash)
+        start, end = words.start[first], words.end[first]
+        letters = np.zeros(len(words.data) + 1, np.int32)
+        np.cumsum(LETTER_BYTES[words.data], out=letters[1:])
+        lettered = letters[end] > letters[start]
+        sums = np.zeros((len(distinct), max(1, len(languages))))
+        if network is not None and lettered.any():
+            sums[lettered] = word_sums(network, words.data, start[lettered], end[lettered], len(languages))
+        pooled = np.stack([np.diff(np.concatenate([[0], np.cumsum(column[place])])[words.first]) for column in sums.T], 1)
+        total, best = pooled.sum(1), pooled.max(1)
+        known = lettered_text.to_numpy(zero_copy_only=False) & (total > 0) & (best >= least * total)
+        score = np.where(known, best / np.where(total > 0, total, 1), 0.0)
+        chosen = names[np.where(known, pooled.argmax(1), len(languages))]
+        return pa.StructArray.from_arrays([pa.array(chosen, pa.string()), pa.array(np.clip(score, 0, 1))], ["lang_pred", "score"])
+
+    def judge(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, lettered in batches:
+            step = max(1, len(texts) * TABLE_BYTES // max(1, texts.nbytes))
+            parts = [judged(texts[at:at + step], lettered[at:at + step]) for at in range(0, len(texts), step)]
+            yield pa.concat_arrays(parts) if parts else judged(texts, lettered)
+
+    # Spark reads the kind of function from its types, which must be real types here.
+    judge.__annotations__ = {"batches": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
+    return F.arrow_udf(judge, "lang_pred string, score double")(text, F.coalesce(text.rlike(r"\p{L}"), F.lit(False)))
+
+
+def identify_language(documents: DataFrame, learn: Column, keep: tuple[str, ...] = ("doc_id",),
+                      above_chance: float = 0.0) -> DataFrame:
+    """One row per document: the columns in ``keep``, ``lang_pred`` and ``score``, learned
+    from the documents in ``learn``. A text that scores less than ``above_chance`` of the way from chance to
+    certainty is ``und`` with score 0."""
+    found = language_of(F.col("text"), *learn_languages(documents, learn), above_chance)
+    return documents.select(*keep, found["lang_pred"].alias("lang_pred"), found["score"].alias("score"))
 
 
 def held_out(doc_id: Column, parts: int = 3) -> Column:
@@ -157,12 +165,12 @@ def held_out(doc_id: Column, parts: int = 3) -> Column:
 def drop_unidentified(documents: DataFrame, above_chance: float = RECOGNISED) -> DataFrame:
     """The documents in a recognisable language; columns stay as they are. With a
     single language there is nothing to compare with, and every text with a letter stays."""
-    found = identify_language(documents, F.lit(True), tuple(documents.columns), above_chance)
-    return found.where(F.col("lang_pred") != UNKNOWN).select(*documents.columns)
+    found = language_of(F.col("text"), *learn_languages(documents, F.lit(True)), above_chance)
+    return documents.where(found["lang_pred"] != UNKNOWN)
 
 
 def identify_language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of them."""
     documents = read_table(spark, tables_dir, "documents")
-    found = identify_language(documents, ~held_out(F.col("doc_id")), ("doc_id",))
+    found = identify_language(documents, ~held_out(F.col("doc_id")))
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")

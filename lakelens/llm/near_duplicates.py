@@ -349,12 +349,15 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """The documents without all but one of each group; columns stay as they are."""
     found = (near_duplicates(documents).groupBy(F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_key"))
              .agg(F.bool_and("kept").alias("kept"), F.count(F.lit(1)).alias("n")).where(~F.col("kept") | (F.col("n") > 1)).checkpoint())
-    keyed = documents.withColumn("_text_key", F.xxhash64("text"))
-    same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("_text_key") == F.col("of_key"))
+    # As one value, a document's columns can't clash with those of the list.
+    whole = documents.select(F.struct("*").alias("doc"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("of_id")) & (F.xxhash64("doc.text") == F.col("of_key"))
     # Only rows that occur several times need comparing with each other.
-    single = keyed.join(small(found), same, "left_anti")
-    repeated = keyed.join(small(found.where("kept")), same, "left_semi").dropDuplicates(["doc_id", "_text_key"])
-    return single.unionByName(repeated).select(*documents.columns)
+    single = whole.join(small(found), same, "left_anti")
+    repeated = (whole.join(small(found.where("kept")), same, "left_semi")
+                .withColumn("id", F.col("doc.doc_id")).withColumn("text_key", F.xxhash64("doc.text"))
+                .dropDuplicates(["id", "text_key"]).select("doc"))
+    return single.unionByName(repeated).select("doc.*")
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

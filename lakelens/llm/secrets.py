@@ -137,9 +137,10 @@ def with_secrets(df: DataFrame, text_col: str = "text", out_col: str = "secrets"
 def redact_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
     """The documents with every secret in their text replaced by ``mask`` and
     ``n_chars`` following; all rows and columns stay."""
-    found = documents.withColumn("_secrets", secrets_of(F.col("text")))
-    masked = found.withColumn("text", spans.masked(F.col("text"), F.col("_secrets"), mask)).drop("_secrets")
-    return masked.withColumn("n_chars", F.length("text").cast("long")).select(*documents.columns)
+    # A one-element array names the secrets, so they are searched for once.
+    masked = F.transform(F.array(secrets_of(F.col("text"))), lambda found: spans.masked(F.col("text"), found, mask))[0]
+    clean = documents.withColumn("text", masked)
+    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*documents.columns)
 
 
 def secrets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
