@@ -2,16 +2,19 @@
 
 Each stage takes the documents that the one before it kept, and its result is
 written to the shared checkpoint folder and read back, so a lost executor never
-repeats an earlier stage. The last stage turns the clean documents into a mix."""
+repeats an earlier stage. The last stage turns the clean documents into a mix.
+
+Defined cases: documents with a null or empty text, or one without a letter, go in the
+first stage; of repeated rows one stays; null ids and sources are values like any other;
+an empty table gives an empty mix; other columns are kept, whatever their names."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lakelens.llm.decontamination import find_contamination, is_contaminated
+from lakelens.llm.decontamination import drop_contaminated
 from lakelens.llm.language import drop_unidentified
-from lakelens.llm.mixing import mix_sources
+from lakelens.llm.mixing import mixed_documents
 from lakelens.llm.near_duplicates import drop_near_duplicates
 from lakelens.llm.secrets import redact_secrets
 from lakelens.session import fresh_folder
@@ -30,11 +33,7 @@ def join_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which at least a twentieth is benchmark text."""
-    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    bad = (found.where(is_contaminated(F.col("n_hit"), F.col("n_words")))
-           .select(F.col("doc_id").alias("bad_id"), F.col("text_key").alias("bad_key")).distinct())
-    same = docs["doc_id"].eqNullSafe(bad["bad_id"]) & (F.xxhash64(docs["doc_id"], docs["text"]) == bad["bad_key"])
-    return docs.join(bad, same, "left_anti")
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,13 +42,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mix: each document once per pass that reads it, with the number
-    of words to read; documents that no pass reads are left out."""
-    taken = mix_sources(docs).where("taken > 0")
-    passes = F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)
-    return (taken.withColumn("pass", F.explode(passes))
-            .withColumn("words", F.least(F.col("size"), F.col("taken") - F.col("pass") * F.col("size")))
-            .select("doc_id", "target", "pass", "words"))
+    """The training mix: each clean document once per pass that reads it, with the
+    number of words to read; documents that no pass reads are left out."""
+    return mixed_documents(docs)
 
 
 STAGES = [
