@@ -7,16 +7,18 @@ first ``?`` is ever written or shown."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakelens.functions.parsing import from_json_typed, is_json, parse_json_field
-from lakelens.sources import lake
+from lakelens.session import shared_root
+from lakelens.sources import lake, rest
 from lakelens.sources.tables import read_table
 
-DATASET = "api_documents"
-
+DATASET, FAILURES = "api_documents", "api_document_failures"
 
 
 def _struct(**fields: T.DataType) -> T.StructType:
@@ -60,6 +62,23 @@ def land_api_documents(landed: DataFrame, root: str) -> None:
     lake.write_days(landed, root, lake.RAW, DATASET, "json", ("source", "snapshot_date"))
 
 
+def fetch_and_land(requests: DataFrame, ask: Callable[[int, str], rest.Answer] | None, root: str) -> DataFrame:
+    """Fetch every request (request_id, source, url, requested_at), land the successful
+    documents under ``root`` and return what the raw zone holds then.
+
+    All answers are kept in the shared checkpoint folder before anything lands, so a task
+    that is run again never lands another answer. Failed requests land nothing; they are
+    listed, without query strings, in the usage table ``api_document_failures``."""
+    spark = requests.sparkSession
+    shared_root(spark)
+    fetched = rest.fetch_documents(requests, ask=ask).checkpoint()
+    land_api_documents(api_documents_landing(fetched.withColumnRenamed("url_path", "url")), root)
+    failed = fetched.where(~succeeded()).select(
+        "request_id", "source", utc_date("requested_at").alias("snapshot_date"), "url_path", "http_status", "error")
+    lake.write_days(failed, root, lake.USAGE, FAILURES, "parquet", ("source", "snapshot_date"))
+    return read_landed(spark, root)
+
+
 def api_documents_daily_status(api_documents: DataFrame) -> DataFrame:
     """Requests, successes, failures, connection errors and distinct URLs per
     (UTC request day, source)."""

@@ -121,12 +121,13 @@ def page_cutoff(feed_pages: DataFrame, feed: str = DEFAULT_FEED,
         stop_page.cast("int").alias("stop_page"), stop_reason.alias("stop_reason"))
 
 
-def records_of_pages(kept_pages: DataFrame) -> DataFrame:
-    """One row per element of ``results`` of each page, typed as the raw zone."""
-    exploded = kept_pages.select(F.col("run_date").alias("snapshot_date"), "page",
+def records_of_pages(kept_pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per element of ``results`` of each page, typed as the raw zone, after the
+    columns named in ``keep``."""
+    exploded = kept_pages.select(*keep, F.col("run_date").alias("snapshot_date"), "page",
                                  F.posexplode("results").alias("position", "r"))
     return exploded.select(
-        "snapshot_date", "page", F.col("position").cast("int").alias("position"),
+        *keep, "snapshot_date", "page", F.col("position").cast("int").alias("position"),
         F.col("r.id").try_cast("bigint").alias("id"),
         F.col("r.title").alias("title"),
         F.col("r.original_title").alias("original_title"),
@@ -180,10 +181,10 @@ def with_release_year(records: DataFrame) -> DataFrame:
             .where(F.col("year").isNotNull()))
 
 
-def feed_movies_per_year(records: DataFrame) -> DataFrame:
+def feed_movies_per_year(records: DataFrame, by: tuple[str, ...] = ("snapshot_date",)) -> DataFrame:
     """Records per (snapshot day, release year); a NULL id is not counted,
     a repeated id counts each time."""
-    return (with_release_year(records).groupBy("snapshot_date", "year")
+    return (with_release_year(records).groupBy(*by, "year")
             .agg(F.count("id").alias("total_movies")))
 
 
@@ -201,16 +202,16 @@ def top_record_key() -> F.Column:
                     F.col("id").isNull(), F.col("id"), F.col("page"), F.col("position"))
 
 
-def feed_top_movie_per_year(records: DataFrame) -> DataFrame:
+def feed_top_movie_per_year(records: DataFrame, by: tuple[str, ...] = ("snapshot_date",)) -> DataFrame:
     """The single most-voted record of each (snapshot day, release year).
 
     ``min_by`` is a grouped aggregate, so each task keeps one candidate per
     group before the shuffle; a year holding most records costs no more than
     any other."""
     best = F.min_by(F.struct("original_language", "vote_count", "popularity"), top_record_key())
-    return (with_release_year(records).groupBy("snapshot_date", "year")
+    return (with_release_year(records).groupBy(*by, "year")
             .agg(best.alias("top"))
-            .select("snapshot_date", "year", "top.original_language", "top.vote_count", "top.popularity"))
+            .select(*by, "year", "top.original_language", "top.vote_count", "top.popularity"))
 
 
 def feed_language_share_daily(records: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakelens.functions import integer_text, is_blank, parse_number, truncate_whole
 from lakelens.operators.ranking import top_k
+from lakelens.sources.files import scan_editions
 from lakelens.sources.tables import read_table
 
 LATEST = 22
@@ -24,6 +25,13 @@ EDITION_COLUMNS = ["sofifa_id", "edition", "short_name", "long_name", "player_po
                    "club_name", "league_name", "nationality_name", "preferred_foot"]
 
 
+# The columns of an edition's file; the edition itself stands in the file's name.
+PLAYER_FILE_SCHEMA = (
+    "sofifa_id BIGINT, short_name STRING, long_name STRING, player_positions STRING, overall INT, potential INT, "
+    "value_eur STRING, wage_eur STRING, age INT, dob DATE, height_cm INT, weight_kg INT, club_name STRING, "
+    "league_name STRING, nationality_name STRING, preferred_foot STRING")
+
+
 def edition(players: DataFrame, number: int = LATEST) -> DataFrame:
     return players.where(F.col("edition") == number)
 
@@ -60,6 +68,15 @@ def write_editions(typed: DataFrame, path: str) -> None:
     typed.write.mode("overwrite").partitionBy("edition").parquet(path)
 
 
+def players_edition_files_load(spark: SparkSession, pattern: str, path: str) -> DataFrame:
+    """Load one CSV file per edition (named by its number, written by
+    :func:`lakelens.sources.files.write_table`), store the typed table as Parquet
+    partitioned by edition under ``path``, and return it."""
+    players = scan_editions(spark, pattern, PLAYER_FILE_SCHEMA, exact=True)
+    write_editions(players_editions_load(players), path)
+    return spark.read.parquet(path).select(*EDITION_COLUMNS)
+
+
 def players_convert(players: DataFrame, number: int = LATEST) -> DataFrame:
     """One edition projected to name, value, wage and nationality, typed."""
     return edition(players, number).select(

@@ -7,9 +7,9 @@ splittable JSON Lines and Parquet."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,23 +62,52 @@ def scan_parquet(spark: SparkSession, path: str | Sequence[str], schema: T.Struc
     return reader.parquet(*([path] if isinstance(path, str) else path))
 
 
+# CSV copies keep outer spaces, line breaks and quotes, and tell empty text from NULL.
+EXACT_CSV = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"',
+             "nullValue": "\\N"}
+
+
+def _text_columns(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.select(*[change(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, T.StringType)
+                       else F.col(f"`{f.name}`") for f in df.schema.fields])
+
+
+def _mark_null_lookalikes(df: DataFrame) -> DataFrame:
+    """Put a backslash before texts that would read as NULL, or as such a marked text."""
+    return _text_columns(df, lambda c: F.when(c.rlike(r"^\\+N$"), F.concat(F.lit("\\"), c)).otherwise(c))
+
+
+def _restore_null_lookalikes(df: DataFrame) -> DataFrame:
+    return _text_columns(df, lambda c: F.when(c.rlike(r"^\\{2,}N$"), F.substr(c, F.lit(2))).otherwise(c))
+
+
 def scan_editions(spark: SparkSession, pattern: str, schema: T.StructType | str | None = None,
-                  edition_regex: str = r"_(\d+)\.csv$") -> DataFrame:
+                  edition_regex: str = r"_(\d+)\.csv$", exact: bool = False) -> DataFrame:
     """Read one CSV file per edition (``players_15.csv`` ... ``players_22.csv``)
     as one table with an ``edition`` column taken from each row's file name.
-    One scan replaces a loop of per-file reads; with a declared schema no
-    inference pass is made."""
-    reader = spark.read.option("header", True)
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.csv(pattern)
-    return df.withColumn("edition",
-                         F.regexp_extract(F.col("_metadata.file_name"), edition_regex, 1).cast("int"))
 
-
-# CSV copies keep outer spaces, line breaks and quotes, and tell empty text from NULL.
-EXACT_CSV = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"',
-             "nullValue": "\\N"}
+    Columns are matched by each file's own header, whatever their order; a column that a
+    file lacks is NULL there, and one outside the schema is left out. Cells may hold commas,
+    line breaks and doubled quotes. ``exact`` reads files in the form that
+    :func:`write_table` gives them, where empty text and NULL differ. Files are few, so
+    their headers are read one by one; those with equal headers are one scan."""
+    options = {**EXACT_CSV, "multiLine": True} if exact else {"header": True, "escape": '"', "multiLine": True}
+    reader = spark.read.options(**options)
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in spark.read.format("binaryFile").load(pattern).select("path").collect():
+        by_header.setdefault(tuple(reader.csv(file.path).columns), []).append(file.path)
+    declared = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    if declared is None:
+        names = list(dict.fromkeys(name for header in by_header for name in header))
+        declared = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    types = {f.name: f.dataType for f in declared.fields}
+    edition = F.regexp_extract(F.col("_metadata.file_name"), edition_regex, 1).cast("int").alias("edition")
+    whole = spark.createDataFrame([], T.StructType([*declared.fields, T.StructField("edition", T.IntegerType())]))
+    for header, files in by_header.items():
+        bound = T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in header])
+        part = reader.schema(bound).csv(files).select(*[f"`{name}`" for name in header if name in types], edition)
+        whole = whole.unionByName(part, allowMissingColumns=True)
+    return _restore_null_lookalikes(whole) if exact else whole
 
 
 def write_table(df: DataFrame, path: str, fmt: str, overwrite: bool = False) -> None:
@@ -87,7 +116,7 @@ def write_table(df: DataFrame, path: str, fmt: str, overwrite: bool = False) ->
     which case the old copy is replaced."""
     writer = df.write.mode("overwrite" if overwrite else "errorifexists")
     if fmt == "csv":
-        writer = writer.options(**EXACT_CSV)
+        writer = _mark_null_lookalikes(df).write.mode("overwrite" if overwrite else "errorifexists").options(**EXACT_CSV)
     writer.format(fmt).save(path)
 
 
@@ -95,7 +124,7 @@ def read_table_copy(spark: SparkSession, path: str, fmt: str, schema: T.StructTy
     """Read back a copy written by :func:`write_table` with a declared schema."""
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        reader = reader.options(**EXACT_CSV, multiLine=True)
+        return _restore_null_lookalikes(reader.options(**EXACT_CSV, multiLine=True).csv(path))
     return reader.format(fmt).load(path)
 
 

@@ -26,9 +26,10 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -41,6 +42,8 @@ FEED_ROW = ("fetch_id long, feed string, run_date date, page int, requested_at t
             "http_status int, body string")
 DOCUMENT_ROW = ("request_id long, source string, url_path string, requested_at timestamp, "
                 "http_status int, payload string, error string")
+PAGE = pa.schema([("feed", pa.string()), ("run_date", pa.date32()), ("page", pa.int32()), ("attempts", pa.int32()),
+                  ("http_status", pa.int32()), ("body", pa.string()), ("error", pa.string())])
 RETRY_STATUSES = {429, 500, 502, 503}
 
 
@@ -163,21 +166,85 @@ def feed_rest_fetch(spark: SparkSession, url: str, run_date: dt.date | str | lis
     return feed_raw_ingest(pages.checkpoint(eager=True), feed, start_page, end_page)
 
 
-def fetch_documents(requests: DataFrame, token: str | None = None) -> DataFrame:
+Answer = tuple[int | None, str | None, str | None]  # status, body, error
+
+
+def feed_connection(base_url: str, **params: str) -> Callable[[str, str, int, int], Answer]:
+    """Asks a feed API for one page of a feed, once: ``GET <base_url>/<feed>?page=...``."""
+    def ask(feed: str, run_date: str, page: int, attempt: int) -> Answer:
+        return http_get(f"{base_url.rstrip('/')}/{feed}?{urllib.parse.urlencode({**params, 'page': page})}", attempts=1)
+
+    return ask
+
+
+def may_go_on(status: int | None, body: str | None) -> bool:
+    """Whether a page may be good, so that its run goes on to the next one."""
+    try:
+        results = json.loads(body or "", strict=False)["results"] if status == 200 else None
+    except (ValueError, KeyError, TypeError):
+        return False
+    return isinstance(results, list) and len(results) > 0
+
+
+def fetch_runs(runs: DataFrame, ask: Callable[[str, str, int, int], Answer], start_page: int = 1, end_page: int = 500,
+               attempts: int = 6, backoff: float = 0.0) -> DataFrame:
+    """Fetch the pages that each run of ``runs`` (feed, run_date) needs: the first page and
+    the following ones up to the first that is missing, failed or empty. Runs are fetched in
+    parallel, each one page after the other.
+
+    ``ask(feed, run_date, page, attempt)`` makes one try. A page without an answer is tried
+    again, ``attempts`` times at most; if none comes its row has no status, and the run stops.
+    A page that the API doesn't have (404 without a body) has no row. One row per page: feed,
+    run_date, page, attempts, http_status, body, error. Errors carry no query string."""
+    def pages(feed: str, run_date: dt.date) -> Iterator[tuple]:
+        for page in range(start_page, end_page + 1):
+            status, body, error = None, None, None
+            for attempt in range(1, attempts + 1):
+                try:
+                    status, body, error = ask(feed, run_date.isoformat(), page, attempt)
+                except OSError as e:
+                    status, body, error = None, None, f"{type(e).__name__}: {e}"
+                if status is not None:
+                    break
+                time.sleep(backoff * attempt)
+            if status == 404 and body is None:
+                return
+            yield feed, run_date, page, attempt, status, body, None if error is None else strip_query(error)
+            if not may_go_on(status, body):
+                return
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in batch.to_pylist():
+                rows = list(pages(run["feed"], run["run_date"]))
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), PAGE)], schema=PAGE)
+
+    tasks = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (runs.select("feed", "run_date").distinct().repartition(tasks, "feed", "run_date")
+            .mapInArrow(fetch, "feed string, run_date date, page int, attempts int, http_status int, body string, error string"))
+
+
+def fetch_documents(requests: DataFrame, token: str | None = None,
+                    ask: Callable[[int, str], Answer] | None = None) -> DataFrame:
     """One fetch per row of ``requests`` (request_id, source, url), in
     parallel across partitions; an optional token goes in the
-    ``X-Auth-Token`` header. Output URLs keep only their path."""
+    ``X-Auth-Token`` header. ``ask(request_id, url)`` fetches one document in another way.
+    ``requested_at`` is that of the request if it has one, else the time of the fetch.
+    Output URLs keep only their path."""
     headers = {"X-Auth-Token": token} if token else {}
+    given = ["requested_at"] if "requested_at" in requests.columns else []
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for request_id, source, url in zip(batch["request_id"], batch["source"], batch["url"]):
-                requested_at = pd.Timestamp.now(tz="UTC").tz_localize(None)
-                status, body, error = http_get(url, headers)
+            times = batch["requested_at"] if given else [None] * len(batch)
+            for request_id, source, url, due in zip(batch["request_id"], batch["source"], batch["url"], times):
+                requested_at = due if given else pd.Timestamp.now(tz="UTC").tz_localize(None)
+                status, body, error = http_get(url, headers) if ask is None else ask(request_id, url)
                 out.append((request_id, source, url.split("?", 1)[0], requested_at, status,
                             body, None if error is None else strip_query(error)))
             yield pd.DataFrame(out, columns=["request_id", "source", "url_path", "requested_at",
                                              "http_status", "payload", "error"])
 
-    return requests.select("request_id", "source", "url").mapInPandas(fetch, DOCUMENT_ROW)
+    return requests.select("request_id", "source", "url", *given).mapInPandas(fetch, DOCUMENT_ROW)

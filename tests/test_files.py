@@ -76,9 +76,16 @@ def test_edition_files_read_as_one_table(spark, data_root, tmp_path):
     assert rows(scanned.select("sofifa_id", "short_name", "overall", "edition")) == rows(players)
 
 
+def test_edition_columns_follow_each_files_header(spark, tmp_path):
+    (tmp_path / "players_15.csv").write_text('name,club,overall\n"B ""q"", c",X,80\n', encoding="utf-8")
+    (tmp_path / "players_16.csv").write_text('overall,other,name\n81,?,"two\nlines"\n', encoding="utf-8")
+    scanned = files.scan_editions(spark, str(tmp_path / "players_*.csv"), "name STRING, club STRING, overall INT")
+    assert sorted(map(tuple, scanned.collect())) == [('B "q", c', "X", 80, 15), ("two\nlines", None, 81, 16)]
+
+
 @pytest.mark.parametrize("fmt", ["csv", "json", "parquet"])
 def test_copies_keep_awkward_text(spark, tmp_path, fmt):
-    rows = [(1, " outer  "), (2, 'a "quoted", one'), (3, "two\nlines"), (4, ""), (5, None), (6, "back\\slash"), (7, " ")]
+    rows = [(1, " outer  "), (2, 'a "quoted", one'), (3, "two\nlines"), (4, ""), (5, None), (6, "back\\slash"), (7, " "), (8, "\\N"), (9, "\\\\N")]
     df = spark.createDataFrame(rows, "id int, name string")
     files.write_table(df, str(tmp_path / fmt), fmt)
     assert sorted(map(tuple, files.read_table_copy(spark, str(tmp_path / fmt), fmt, df.schema).collect())) == rows
