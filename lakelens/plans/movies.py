@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from lakelens.functions import parse_json_array, safe_divide
 from lakelens.operators.nested import allocate_equally, quarantine_cells, unnest_json
 from lakelens.operators.ranking import competition_rank, top_k, top_n_per_group
+from lakelens.operators.similar_sets import most_similar_sets
 from lakelens.sources.files import read_table_copy, write_table
 from lakelens.sources.tables import read_table
 
@@ -230,6 +231,14 @@ def movies_approx_keyword_frequency(movies: DataFrame) -> DataFrame:
     return pairs.groupBy(F.col("kw.name").alias("keyword")).agg(F.count(F.lit(1)).alias("approx_count"))
 
 
+def movie_recommendations(movies: DataFrame, k: int = 10) -> DataFrame:
+    """For every movie id, up to ``k`` other movies with the most similar keywords. The
+    keywords of all rows of an id count together, each name once."""
+    named = unnest_json(movies.select("id", "keywords"), "keywords", NAMED, "kw", keep=["id"])
+    similar = most_similar_sets(named.select("id", F.col("kw.name").alias("item")), k)
+    return similar.select(F.col("id").alias("movie_id"), "similar_id", "similarity")
+
+
 # Catalogue joined with credits ---------------------------------------------
 
 def movies_with_credits(movies: DataFrame, credits: DataFrame) -> DataFrame:
@@ -384,6 +393,10 @@ def movies_approx_keyword_frequency_job(spark: SparkSession, tables_dir: str) ->
     return movies_approx_keyword_frequency(_movies(spark, tables_dir))
 
 
+def movie_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movie_recommendations(_movies(spark, tables_dir))
+
+
 def movies_with_credits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _full(spark, tables_dir)
 
