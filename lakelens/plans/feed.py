@@ -241,6 +241,24 @@ def feed_unknown_movies(records: DataFrame, movies: DataFrame) -> DataFrame:
     return seen.join(movies.select("id"), "id", "left_anti")
 
 
+def feed_movie_stays(records: DataFrame) -> DataFrame:
+    """Each movie's unbroken stays in the feed: first and last landed day, number of landed
+    days, and whether the stay reaches the last landed day of all. Days that never landed
+    don't break a stay.
+
+    Landed days are numbered; within a stay, a day's number less its place among the
+    movie's days stays the same. There is one row per landed day, so numbering them in one
+    task is cheap however many records they hold."""
+    sightings = records.select("id", "snapshot_date").distinct()
+    numbered = sightings.select("snapshot_date").distinct().select("snapshot_date", F.row_number().over(Window.orderBy("snapshot_date")).alias("number"),
+                           (F.lead("snapshot_date").over(Window.orderBy("snapshot_date")).isNull()).alias("latest"))
+    seen = sightings.where(F.col("id").isNotNull()).join(numbered, "snapshot_date")
+    stay = F.col("number") - F.row_number().over(Window.partitionBy("id").orderBy("snapshot_date"))
+    return (seen.withColumn("stay", stay).groupBy("id", "stay").agg(
+        F.min("snapshot_date").alias("first_day"), F.max("snapshot_date").alias("last_day"),
+        F.count(F.lit(1)).alias("days"), F.bool_or("latest").alias("ongoing")).drop("stay"))
+
+
 def feed_genre_popularity(records: DataFrame, genre_names: DataFrame) -> DataFrame:
     """Records and mean popularity per (snapshot day, genre id), with the
     genre's current name (``genre_names``: genre_id, genre_name)."""
@@ -386,6 +404,10 @@ def feed_rank_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_rank_changes(load_records(spark, tables_dir))
 
 
+def feed_movie_stays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_movie_stays(load_records(spark, tables_dir))
+
+
 def feed_approx_distinct_movies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_approx_distinct_movies(load_records(spark, tables_dir))
 
@@ -516,6 +538,17 @@ FROM records WHERE id IS NOT NULL AND id NOT IN (SELECT id FROM movies)
 GROUP BY id
 """
 
+FEED_MOVIE_STAYS_SQL = f"""
+WITH records AS ({FEED_RECORDS_SQL}),
+days AS (SELECT snapshot_date, dense_rank() OVER (ORDER BY snapshot_date) AS number FROM records GROUP BY snapshot_date),
+placed AS (
+    SELECT id, snapshot_date, number - row_number() OVER (PARTITION BY id ORDER BY number) AS stay
+    FROM (SELECT DISTINCT id, snapshot_date FROM records WHERE id IS NOT NULL) JOIN days USING (snapshot_date))
+SELECT id, min(snapshot_date) AS first_day, max(snapshot_date) AS last_day, count(*) AS days,
+    max(snapshot_date) = (SELECT max(snapshot_date) FROM days) AS ongoing
+FROM placed GROUP BY id, stay
+"""
+
 FEED_APPROX_DISTINCT_MOVIES_SQL = f"""
 WITH records AS ({FEED_RECORDS_SQL})
 SELECT original_language, count(*) AS records, count(DISTINCT id) AS approx_movies
