@@ -22,8 +22,7 @@ MATCH = "struct<start:bigint,end:bigint,text:string,before:string>"
 
 def matches(text: Column, pattern: str, needs: str = "") -> Column:
     """Every leftmost non-overlapping match as ``{start, end, text, before}``;
-    a null text has none. ``before`` is the text ahead of the match, back to the
-    match before it and at most 40 characters. ``needs`` is a string that every
+    a null text has none. ``before`` is the text ahead of the match, at most 40 characters. ``needs`` is a string that every
     match holds; texts without it skip the slower pattern."""
     pieces = F.split(text, pattern, -1)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -34,18 +33,21 @@ def matches(text: Column, pattern: str, needs: str = "") -> Column:
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + part["gap"]
         end = start + F.length(part["text"])
+        # A short gap is preceded by the end of what came before it.
+        before = F.right(F.concat(state["tail"], part["before"]), F.lit(CONTEXT))
         return F.struct(F.array_append(state["out"], F.struct(
-            start.alias("start"), end.alias("end"), part["text"].alias("text"), part["before"].alias("before"))).alias("out"),
-            end.alias("at"))
+            start.alias("start"), end.alias("end"), part["text"].alias("text"), before.alias("before"))).alias("out"),
+            end.alias("at"), F.right(F.concat(state["tail"], part["before"], part["text"]), F.lit(CONTEXT)).alias("tail"))
 
     def add_block(states: Column, block: Column) -> Column:
-        begin = F.struct(none.alias("out"), F.element_at(states, -1)["at"].alias("at"))
+        last = F.element_at(states, -1)
+        begin = F.struct(none.alias("out"), last["at"].alias("at"), last["tail"].alias("tail"))
         return F.array_append(states, F.aggregate(block, begin, add))
 
     blocks = F.transform(F.array(parts), lambda all_: F.transform(
         F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / BLOCK).cast("int")),
         lambda i: F.slice(all_, i * BLOCK + 1, F.lit(BLOCK))))[0]
-    first = F.array(F.struct(none.alias("out"), F.lit(0).cast("long").alias("at")))
+    first = F.array(F.struct(none.alias("out"), F.lit(0).cast("long").alias("at"), F.lit("").alias("tail")))
     placed = F.flatten(F.transform(F.aggregate(blocks, first, add_block), lambda s: s["out"]))
     # The last piece has no match behind it.
     return F.when(text.contains(needs) & text.rlike(pattern), F.filter(placed, lambda m: m["text"].isNotNull())).otherwise(none)

@@ -25,7 +25,7 @@ TEXTS = [
     None, "", "   ", "x@y.zz and 4111 1111 1111 1111, 4111 1111 1111 1112", "é😀 +1 (743) 555-3824 😀 1.2.3.4.5 256.1.1.1",
     "a@b.c_d@e.f", "IBAN DE89 3704 0044 0532 0130 00", "call (743) 555-3824 now", "or (743) 555-3824 now",
     'TOKEN: "abcd" token: secret: abcdefghijk PassWord=hunter2hunter2', "AKIAABCDEFGHIJKL " + "0123456789abcdef" * 2,
-    "1" * 5000 + " " + "a." * 5000, "a@b.cc " * 700,
+    "1" * 5000 + " " + "a." * 5000, "a@b.cc " * 700, "call 743-555-3824 or 743-555-3825",
 ]
 
 
@@ -39,6 +39,7 @@ def test_personal_data_spans(spark):
     assert ("iban", 5, 32) in found[6]
     assert found[7] == [("national_phone", 5, 19)] and found[8] == []
     assert found[12] == [("email", 7 * i, 7 * i + 6) for i in range(700)]
+    assert found[13] == [("national_phone", 5, 17), ("national_phone", 21, 33)]
     for row in rows:
         assert all(row.text[s.start:s.end] == s.text for s in row.personal_data)
 
