@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakelens.plans import feed, feed_lake
+from lakelens.plans import feed
 from lakelens.session import shared_root
 from lakelens.sources import lake, rest
 
 RECORDS, RUNS = "feed_records", "feed_runs"
+MOVIES_PER_YEAR, TOP_MOVIE_PER_YEAR = "feeds_movies_per_year", "feeds_top_movie_per_year"
 RUN_DAY = ("feed", "snapshot_date")
 RECORD_SCHEMA = T.StructType([T.StructField("feed", T.StringType()), *feed.RECORD_SCHEMA.fields])
 
@@ -58,13 +59,13 @@ def publish_runs(fetched: DataFrame, root: str) -> DataFrame:
     records = feed.records_of_pages(pages.where("kept"), ("feed",))
     lake.write_days(records, root, lake.RAW, RECORDS, "json", RUN_DAY)
     landed = report.where("state = 'landed'").select(*RUN_DAY)
-    for name, rows in ((feed_lake.MOVIES_PER_YEAR, feed.feed_movies_per_year(records, RUN_DAY)),
-                       (feed_lake.TOP_MOVIE_PER_YEAR, feed.feed_top_movie_per_year(records, RUN_DAY))):
+    for name, rows in ((MOVIES_PER_YEAR, feed.feed_movies_per_year(records, RUN_DAY)),
+                       (TOP_MOVIE_PER_YEAR, feed.feed_top_movie_per_year(records, RUN_DAY))):
         rows = rows.checkpoint()
         lake.write_days(rows, root, lake.USAGE, name, "parquet", RUN_DAY)
         # A landed day without a valid release date loses what an earlier run published.
         for run in landed.join(rows.select(*RUN_DAY).distinct(), [*RUN_DAY], "left_anti").collect():
-            lake.empty_days(spark, root, lake.USAGE, feed_lake.published(name, run.feed), "parquet",
+            lake.empty_days(spark, root, lake.USAGE, lake.feed_part(name, run.feed), "parquet",
                             rows.drop(*RUN_DAY).schema, {run.snapshot_date})
     return read_published_runs(spark, root)
 
@@ -76,8 +77,8 @@ def read_published_runs(spark: SparkSession, root: str) -> DataFrame:
         path = lake.dataset_path(root, lake.USAGE, name)
         return spark.read.schema(schema).parquet(path) if lake.exists(spark, path) else spark.createDataFrame([], schema)
 
-    per_year = table(feed_lake.MOVIES_PER_YEAR, "year int, total_movies long")
-    top = table(feed_lake.TOP_MOVIE_PER_YEAR, "year int, original_language string, vote_count long, popularity double")
+    per_year = table(MOVIES_PER_YEAR, "year int, total_movies long")
+    top = table(TOP_MOVIE_PER_YEAR, "year int, original_language string, vote_count long, popularity double")
     return per_year.join(top, [*RUN_DAY, "year"]).select(
         *RUN_DAY, "year", "total_movies", "original_language", "vote_count", "popularity")
 

@@ -85,7 +85,7 @@ def load_typed_records(fetched: DataFrame, root: str) -> DataFrame:
     days = judged.groupBy(*PLACE[:2]).agg(F.count_if(F.size("reasons") == 0).alias("good"), F.count_if(F.size("reasons") > 0).alias("bad"))
     for day in days.where("good = 0 or bad = 0").collect():
         name, rows = (LOADED, judged.select("page", "position", *typed)) if not day.good else (QUARANTINE, bad.drop(*PLACE[:2]))
-        lake.empty_days(spark, root, lake.USAGE, f"{name}/feed={day.feed.replace('/', '%2F')}", "parquet", rows.schema, {day.snapshot_date})
+        lake.empty_days(spark, root, lake.USAGE, lake.feed_part(name, day.feed), "parquet", rows.schema, {day.snapshot_date})
     path = lake.dataset_path(root, lake.USAGE, QUARANTINE)
     schema = "page int, position int, record string, reasons array<struct<field: string, found: string>>, feed string, snapshot_date date"
     stored = spark.read.schema(schema).parquet(path) if lake.exists(spark, path) else spark.createDataFrame([], schema)

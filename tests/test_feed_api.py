@@ -57,7 +57,7 @@ def test_runs_fail_on_their_own_and_keep_what_is_stored(spark, tmp_path):
     states = {(r.feed, str(r.snapshot_date)): r.state for r in report}
     assert states == {("a/x", "2024-01-01"): "failed", ("b", "2024-01-01"): "empty", ("b", "2024-01-02"): "landed"}
     assert not any("hidden" in (r.error or "") for r in report)
-    one_feed = feed_lake.read_published(spark, root, feed_lake.MOVIES_PER_YEAR, "a/x").collect()
+    one_feed = spark.read.parquet(lake.dataset_path(root, lake.USAGE, lake.feed_part(feed_api.MOVIES_PER_YEAR, "a/x"))).collect()
     assert [(r.year, r.total_movies) for r in one_feed] == [(2020, 3)]
 
 
