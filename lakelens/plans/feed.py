@@ -83,17 +83,17 @@ def page_cutoff(feed_pages: DataFrame, feed: str = DEFAULT_FEED,
     ``start_page + 1``, ... up to, not including, the first page that is absent
     or bad; ``stop_page`` is NULL when every page up to ``end_page`` is good.
 
-    Plan: the fetches are shuffled once, by run date. Both windows below are
-    partitioned by run date (and page), so they reuse that partitioning; a run
-    date holds at most ``end_page - start_page + 1`` distinct pages, so no
-    window partition grows with the data. Bodies are parsed only for pages
-    whose latest fetch returned 200."""
+    Plan: the fetches are dealt by run date and page, so that many tasks parse the
+    bodies of one day. Only the latest fetch of a page is parsed, and only if it
+    returned 200. The parsed pages are then gathered by run date, which holds at most
+    ``end_page - start_page + 1`` of them, so no window partition grows with the
+    data."""
     fetches = feed_pages.where((F.col("feed") == feed)
                                & F.col("page").between(start_page, end_page))
     newest_first = Window.partitionBy("run_date", "page").orderBy(
         F.col("requested_at").desc(), F.col("fetch_id").desc())
     ok_status = F.coalesce(F.col("http_status") == 200, F.lit(False))
-    latest = (fetches.repartition("run_date")
+    latest = (fetches.repartition("run_date", "page")
               .withColumn("_newest", F.row_number().over(newest_first))
               .where(F.col("_newest") == 1)
               .select("run_date", "page", "fetch_id", "http_status",

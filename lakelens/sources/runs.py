@@ -27,13 +27,14 @@ def finished_runs(spark: SparkSession, path: str) -> list[str]:
     return sorted(marker.getParent().getName().removeprefix("run=") for marker in _found(spark, f"{path}/run=*/_SUCCESS"))
 
 
-def write_run(df: DataFrame, path: str, *partition_by: str) -> str:
-    """Add ``df`` to the table as one run, with one file per value of ``partition_by``.
-    Returns the run's name."""
+def write_run(df: DataFrame, path: str, *partition_by: str, gather: bool = True) -> str:
+    """Add ``df`` to the table as one run, partitioned by ``partition_by``, and return the
+    run's name. Each partition's rows are gathered into one file, which suits partitions of a
+    bounded size; without ``gather`` every task writes its own."""
     earlier = finished_runs(df.sparkSession, path)
     number = int(earlier[-1].split("-")[0]) + 1 if earlier else 1
     name = f"{number:09d}-{uuid.uuid4().hex[:8]}"
-    if partition_by:
+    if partition_by and gather:
         df = df.repartition(*partition_by)
     df.write.partitionBy(*partition_by).parquet(f"{path}/run={name}")
     return name
@@ -54,6 +55,12 @@ def newest_of(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn("_newest", newest).where("run = _newest").drop("run", "_newest")
 
 
+def read_last_run(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The rows of the last finished run alone, for tables that every run writes whole."""
+    folder = f"{path}/run={finished_runs(spark, path)[-1]}"
+    return spark.read.parquet(folder) if schema is None else spark.read.schema(schema).parquet(folder).select(*schema.names)
+
+
 def read_newest_parts(spark: SparkSession, path: str, schema: T.StructType, part: str) -> DataFrame:
     """The rows of a table whose runs are partitioned by ``part``: every part as the newest
     run that wrote it left it. Parts are picked by their folders, so older ones aren't read."""

@@ -44,6 +44,9 @@ def test_filters_reach_the_scan(spark, data_root):
     assert "GreaterThanOrEqual(release_date," in text
 
 
-def test_feed_pages_shuffle_once(spark, data_root):
+def test_feed_bodies_are_shuffled_once_and_parsed_before_a_day_is_gathered(spark, data_root):
     df = feed.feed_raw_ingest(spark.read.parquet(f"{data_root}/sf0.001/feed_pages.parquet"))
-    assert plan(df).count("Exchange hashpartitioning") == 1
+    gathered, dealt = plan(df).split("Exchange hashpartitioning(")[1:]
+    assert dealt.startswith("run_date") and "page" in dealt.split(")")[0]
+    assert gathered.startswith("run_date") and "page" not in gathered.split(")")[0]
+    assert "from_json" in gathered and "from_json" not in dealt
