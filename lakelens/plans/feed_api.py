@@ -24,16 +24,19 @@ RUN_DAY = ("feed", "snapshot_date")
 RECORD_SCHEMA = T.StructType([T.StructField("feed", T.StringType()), *feed.RECORD_SCHEMA.fields])
 
 
-def judge_pages(fetched: DataFrame) -> DataFrame:
-    """Fetched pages with their parsed ``results`` and whether each is ``kept`` and its run
-    ``failed``. A run keeps the pages before its first bad one, and none if it failed.
-    Bodies are parsed where they were fetched; a run has few pages, so its window is small."""
+def parse_pages(fetched: DataFrame) -> DataFrame:
+    """Fetched pages with their parsed ``results`` instead of their bodies."""
     results = F.when(F.col("http_status") == 200, feed.parse_results(F.col("body")))
+    return fetched.withColumn("results", results).drop("body")
+
+
+def judge_pages(parsed: DataFrame) -> DataFrame:
+    """Whether each page is ``kept`` and its run ``failed``. A run keeps the pages before its
+    first bad one, and none if it failed. A run has few pages, so its window is small."""
     run = Window.partitionBy("feed", "run_date")
     first_bad = F.min(F.when(~F.coalesce(F.size("results") > 0, F.lit(False)), F.col("page"))).over(run)
     failed = F.bool_or(F.col("http_status").isNull()).over(run)
-    return (fetched.withColumn("results", results).drop("body")
-            .withColumn("failed", failed).withColumn("first_bad", first_bad)
+    return (parsed.withColumn("failed", failed).withColumn("first_bad", first_bad)
             .withColumn("kept", ~F.col("failed") & F.coalesce(F.col("page") < F.col("first_bad"), F.lit(True))))
 
 
@@ -48,16 +51,22 @@ def run_report(pages: DataFrame) -> DataFrame:
         F.min("first_bad").alias("stop_page"), F.max("error").alias("error"))
 
 
+def land_runs(pages: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Land the records of judged pages and report on their runs; returns report and records."""
+    report = run_report(pages)
+    lake.write_days(report, root, lake.USAGE, RUNS, "parquet", RUN_DAY)
+    records = feed.records_of_pages(pages.where("kept"), ("feed",))
+    lake.write_days(records, root, lake.RAW, RECORDS, "json", RUN_DAY)
+    return report, records
+
+
 def publish_runs(fetched: DataFrame, root: str) -> DataFrame:
     """Land and publish fetched runs (rows of :func:`rest.fetch_runs`) in the lake under
     ``root``; returns what the lake has published, both per-year tables joined."""
     spark = fetched.sparkSession
     shared_root(spark)
-    pages = judge_pages(fetched).checkpoint()
-    report = run_report(pages)
-    lake.write_days(report, root, lake.USAGE, RUNS, "parquet", RUN_DAY)
-    records = feed.records_of_pages(pages.where("kept"), ("feed",))
-    lake.write_days(records, root, lake.RAW, RECORDS, "json", RUN_DAY)
+    # Bodies are parsed where they were fetched.
+    report, records = land_runs(judge_pages(parse_pages(fetched)).checkpoint(), root)
     landed = report.where("state = 'landed'").select(*RUN_DAY)
     for name, rows in ((MOVIES_PER_YEAR, feed.feed_movies_per_year(records, RUN_DAY)),
                        (TOP_MOVIE_PER_YEAR, feed.feed_top_movie_per_year(records, RUN_DAY))):

@@ -55,7 +55,7 @@ PLACE = ("feed", "snapshot_date", "page", "position")
 def judge_records(fetched: DataFrame) -> DataFrame:
     """Every record of the kept pages of fetched runs, as a VARIANT, with ``reasons``: the
     fields that don't fit and what was found there."""
-    kept = feed_api.judge_pages(fetched.withColumn("answer", F.col("body"))).where("kept")
+    kept = feed_api.judge_pages(feed_api.parse_pages(fetched.withColumn("answer", F.col("body")))).where("kept")
     elements = F.try_variant_get(F.try_parse_json("answer"), "$.results", "array<variant>")
     records = kept.select("feed", F.col("run_date").alias("snapshot_date"), "page", F.posexplode(elements).alias("position", "record"))
 

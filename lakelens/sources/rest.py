@@ -186,42 +186,50 @@ def may_go_on(status: int | None, body: str | None) -> bool:
     return isinstance(results, list) and len(results) > 0
 
 
-def fetch_runs(runs: DataFrame, ask: Callable[[str, str, int, int], Answer], start_page: int = 1, end_page: int = 500,
-               attempts: int = 6, backoff: float = 0.0) -> DataFrame:
+def fetch_runs(runs: DataFrame, ask: Callable[[str, str, int, int], Answer | None], start_page: int = 1, end_page: int = 500,
+               attempts: int = 6, backoff: float = 0.0, pages_per_run: int | None = None, keep_missing: bool = False) -> DataFrame:
     """Fetch the pages that each run of ``runs`` (feed, run_date) needs: the first page and
     the following ones up to the first that is missing, failed or empty. Runs are fetched in
     parallel, each one page after the other.
 
     ``ask(feed, run_date, page, attempt)`` makes one try. A page without an answer is tried
-    again, ``attempts`` times at most; if none comes its row has no status, and the run stops.
-    A page that the API doesn't have (404 without a body) has no row. One row per page: feed,
-    run_date, page, attempts, http_status, body, error. Errors carry no query string."""
-    def pages(feed: str, run_date: dt.date) -> Iterator[tuple]:
-        for page in range(start_page, end_page + 1):
-            status, body, error = None, None, None
-            for attempt in range(1, attempts + 1):
+    again, ``attempts`` times at most or until ``ask`` returns None, which refuses the try; if
+    no answer comes its row has no status, and the run stops. A page that the API doesn't have
+    (404 without a body) has no row, unless ``keep_missing``. One row per page: feed,
+    run_date, page, attempts, http_status, body, error. Errors carry no query string.
+
+    To go on with runs that were fetched in part, ``runs`` has a column ``next_page``;
+    ``pages_per_run`` limits how far each run gets this time."""
+    def pages(feed: str, run_date: dt.date, first: int) -> Iterator[tuple]:
+        for page in range(first, min(end_page, first + (pages_per_run or end_page) - 1) + 1):
+            tries, status, body, error = 0, None, None, None
+            while status is None and tries < attempts:
                 try:
-                    status, body, error = ask(feed, run_date.isoformat(), page, attempt)
+                    answer = ask(feed, run_date.isoformat(), page, tries + 1)
                 except OSError as e:
-                    status, body, error = None, None, f"{type(e).__name__}: {e}"
-                if status is not None:
+                    answer = None, None, f"{type(e).__name__}: {e}"
+                if answer is None:
                     break
-                time.sleep(backoff * attempt)
-            if status == 404 and body is None:
+                tries += 1
+                status, body, error = answer
+                if status is None:
+                    time.sleep(backoff * tries)
+            if status == 404 and body is None and not keep_missing:
                 return
-            yield feed, run_date, page, attempt, status, body, None if error is None else strip_query(error)
+            yield feed, run_date, page, tries, status, body, None if error is None else strip_query(error)
             if not may_go_on(status, body):
                 return
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in batch.to_pylist():
-                rows = list(pages(run["feed"], run["run_date"]))
+                rows = list(pages(run["feed"], run["run_date"], run.get("next_page", start_page)))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), PAGE)], schema=PAGE)
 
     tasks = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (runs.select("feed", "run_date").distinct().repartition(tasks, "feed", "run_date")
+    reached = [c for c in runs.columns if c == "next_page"]
+    return (runs.select("feed", "run_date", *reached).distinct().repartition(tasks, "feed", "run_date")
             .mapInArrow(fetch, "feed string, run_date date, page int, attempts int, http_status int, body string, error string"))
 
 
