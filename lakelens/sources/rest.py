@@ -2,7 +2,8 @@
 
 * ``feed_rest`` is a Python Data Source. Its reader splits the page range
   into blocks, one input partition each, so pages are fetched in parallel by
-  the executors; the number of blocks caps the concurrent requests. Every
+  the executors; the number of blocks caps the concurrent requests. The blocks of
+  very many run dates share ``MOST_PARTITIONS`` input partitions. Every
   fetch becomes a row shaped like ``feed_pages``, so the same cut-off rule
   (keep pages before the first failed or empty one) applies to fetched and
   stored pages alike.
@@ -46,6 +47,10 @@ PAGE = pa.schema([("feed", pa.string()), ("run_date", pa.date32()), ("page", pa.
                   ("http_status", pa.int32()), ("body", pa.string()), ("error", pa.string())])
 RETRY_STATUSES = {429, 500, 502, 503}
 
+# Input partitions of one read. Each task is sent the whole list of run dates, so their
+# number must not grow with that list.
+MOST_PARTITIONS = 1000
+
 
 def strip_query(text: str) -> str:
     """Remove every URL query string (and any key it carries) from text."""
@@ -92,9 +97,11 @@ def page_url(base: str, page: int, run_date: str, params: dict[str, str]) -> str
     return f"{base}?{urllib.parse.urlencode({**params, 'page': page})}"
 
 
-class PageBlock(InputPartition):
-    def __init__(self, run_date: str, first: int, last: int):
-        self.run_date, self.first, self.last = run_date, first, last
+class PageBlocks(InputPartition):
+    """Blocks of pages that one task fetches: (run date, first page, last page)."""
+
+    def __init__(self, blocks: list[tuple[str, int, int]]):
+        self.blocks = blocks
 
 
 class FeedRestReader(DataSourceReader):
@@ -108,20 +115,23 @@ class FeedRestReader(DataSourceReader):
         # One JSON option, since option names lose their upper case.
         self.params = json.loads(options.get("query", "{}"))
 
-    def partitions(self) -> list[PageBlock]:
-        return [PageBlock(day, p, min(p + self.block - 1, self.end))
-                for day in self.run_dates for p in range(self.start, self.end + 1, self.block)]
-
-    def read(self, partition: PageBlock) -> Iterator[tuple]:
-        day = dt.date.fromisoformat(partition.run_date)
-        for page in range(partition.first, partition.last + 1):
-            requested_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            status, body, error = http_get(page_url(self.base, page, partition.run_date, self.params))
-            if status is None:  # no answer at all must not pass for the end of the day
-                raise ConnectionError(f"page {page} of {partition.run_date}: {error}")
-            if status == 404 and body is None:
-                continue
-            yield (page, self.feed, day, page, requested_at, status, body)
+    def partitions(self) -> list[PageBlocks]:
+        blocks = [(day, p, min(p + self.block - 1, self.end))
+                  for day in self.run_dates for p in range(self.start, self.end + 1, self.block)]
+        each = -(-len(blocks) // MOST_PARTITIONS) or 1
+        return [PageBlocks(blocks[at:at + each]) for at in range(0, len(blocks), each)]
+
+    def read(self, partition: PageBlocks) -> Iterator[tuple]:
+        for run_date, first, last in partition.blocks:
+            day = dt.date.fromisoformat(run_date)
+            for page in range(first, last + 1):
+                requested_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                status, body, error = http_get(page_url(self.base, page, run_date, self.params))
+                if status is None:  # no answer at all must not pass for the end of the day
+                    raise ConnectionError(f"page {page} of {run_date}: {error}")
+                if status == 404 and body is None:
+                    continue
+                yield (page, self.feed, day, page, requested_at, status, body)
 
 
 class FeedRestSource(DataSource):
