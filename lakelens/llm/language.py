@@ -142,6 +142,7 @@ def language_of(text: Column, languages: list[str], network: ByteNetwork | None,
             step = max(1, len(texts) * TABLE_BYTES // max(1, texts.nbytes))
             parts = [judged(texts[at:at + step], lettered[at:at + step]) for at in range(0, len(texts), step)]
             yield pa.concat_arrays(parts) if parts else judged(texts, lettered)
+        pa.default_memory_pool().release_unused()  # a task's process lives on after it
 
     # Spark reads the kind of function from its types, which must be real types here.
     judge.__annotations__ = {"batches": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}

@@ -53,8 +53,8 @@ COMPARED_ROWS = 1024
 # Members on which a split is tried first.
 TRIED = 64
 
-# Text bytes read at once.
-TABLE_BYTES = 6 << 20
+# Text bytes read at once, which bounds the working memory of their sets.
+TABLE_BYTES = 1 << 20
 
 
 # Lists of classes or documents (about 50 bytes a row) are broadcast up to this many rows.

@@ -33,8 +33,8 @@ class ByteNetwork:
         self.weights = {f"{kind}{side}": start(n, 3 * UNITS) for side in "fb" for kind, n in (("in", 256), ("re", UNITS))}
         self.weights |= {"out": start(2 * UNITS, classes), "offset": np.zeros(classes, np.float32)}
 
-    def _pass(self, codes: np.ndarray, side: str) -> tuple[np.ndarray, list]:
-        """States after each byte, [length, words, units], and what the way back needs."""
+    def _pass(self, codes: np.ndarray, side: str, learning: bool = False) -> tuple[np.ndarray, list]:
+        """States after each byte, [length, words, units], and, when learning, what the way back needs."""
         inputs, recurrent = self.weights[f"in{side}"], self.weights[f"re{side}"]
         length, n = codes.shape
         state, states, kept = np.zeros((n, UNITS), np.float32), np.empty((length, n, UNITS), np.float32), []
@@ -43,7 +43,8 @@ class ByteNetwork:
             gates = sigmoid(given[:, :2 * UNITS] + past[:, :2 * UNITS])
             keep, reset = gates[:, :UNITS], gates[:, UNITS:]
             new = np.tanh(given[:, 2 * UNITS:] + reset * past[:, 2 * UNITS:])
-            kept.append((t, state, keep, reset, new, past[:, 2 * UNITS:]))
+            if learning:
+                kept.append((t, state, keep, reset, new, past[:, 2 * UNITS:]))
             state = new + keep * (state - new)
             states[t] = state
         return states, kept
@@ -55,7 +56,7 @@ class ByteNetwork:
 
     def gradient(self, codes: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the mean cross-entropy to each word's target distribution."""
-        passes = {side: self._pass(codes, side) for side in "fb"}
+        passes = {side: self._pass(codes, side, learning=True) for side in "fb"}
         states = np.concatenate([passes[side][0] for side in "fb"], 2)
         error = (softmax(states @ self.weights["out"] + self.weights["offset"]) - target) / codes.size
         grad = {"out": np.tensordot(states, error, ((0, 1), (0, 1))), "offset": error.sum((0, 1))}

@@ -168,3 +168,4 @@ def gathered(batches: Iterator[pa.RecordBatch], column: str, most: int = 16 << 2
             held, count = held + part.column(column).nbytes, count + len(part)
     if kept:
         yield pa.Table.from_batches(kept)
+    pa.default_memory_pool().release_unused()  # a task's process lives on after it
